@@ -428,3 +428,62 @@ SELECT report_period, source_id, CAST(count(*) AS BIGINT) AS customers, CAST(sum
        CAST(sum(count_order_not_done) AS BIGINT) AS not_done_orders
 FROM r GROUP BY 1, 2
 """
+
+
+# -- jobs over a written warehouse ------------------------------------------
+LOAD_TS = dt.datetime(2025, 1, 2, 12, 0, 0)  # load time of the one-load jobs below
+
+
+def load_all(spark: SparkSession, root: str, run_ts=LOAD_TS, store_root: str | None = None):
+    """Load all sources once into a new warehouse (dimensions, then fact); returns it."""
+    from atelier.plans.pipeline import load
+    from atelier.plans.warehouse import Warehouse
+    from atelier.session import scratch_root
+    wh = Warehouse(spark, store_root or scratch_root(spark, "warehouse"))
+    load(wh, read_sources(spark, root), run_ts)
+    return wh
+
+
+def dimension_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stage and load the three dimensions; one row per written member with its surrogate id."""
+    from atelier.plans.pipeline import stage_once
+    from atelier.plans.warehouse import Warehouse, load_dimensions
+    from atelier.schemas import DIMENSIONS
+    from atelier.session import scratch_root
+    wh = Warehouse(spark, scratch_root(spark, "warehouse"))
+    with stage_once(read_sources(spark, root)) as staged:
+        load_dimensions(wh, staged, dt.datetime(2025, 1, 1, 12, 0, 0))
+    parts = []
+    for dim, (table, id_col, _, _) in DIMENSIONS.items():
+        ext = id_col.replace("_id", "_ext_id")
+        parts.append(wh.table(table).select(F.lit(dim).alias("dimension"), "source_id", F.col(ext).alias("ext_id"),
+                                            F.col(id_col).alias("surrogate_id"), "load_dttm"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def fact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load dimensions and then the order fact; the fact table as written."""
+    return load_all(spark, root, dt.datetime(2025, 1, 1, 12, 0, 0)).table("f_order")
+
+
+def mart_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Load everything once and build the mart from an empty state (one refresh)."""
+    from atelier.plans import refresh as refreshing
+    wh = load_all(spark, root)
+    refreshing.refresh(wh, LOAD_TS, AS_OF)
+    return wh.table("customer_report_datamart")
+
+
+def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Money and order totals of the star against the rebuilt mart and its quarantine, per source."""
+    from atelier.plans import refresh as refreshing
+    wh = load_all(spark, root)
+    refreshing.refresh(wh, LOAD_TS, AS_OF)
+    return refreshing.reconcile(wh, AS_OF)
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs in required columns of the loaded warehouse and of the customer report."""
+    from atelier.plans import refresh as refreshing
+    wh = load_all(spark, root, dt.datetime(2025, 1, 1, 12, 0, 0))
+    return refreshing.required_column_violations(wh, AS_OF)

@@ -44,9 +44,18 @@ FACT_UPDATES = ["order_completion_date", "order_status"]
 class Warehouse:
     """The warehouse and mart tables of one store root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, at: int | None = None):
         self.spark = spark
-        self.store = TableStore(spark, root)
+        self.root = root
+        self.store = TableStore(spark, root, at)
+
+    def at(self, seq: int) -> "Warehouse":
+        """The warehouse as it was after commit ``seq`` (read only)."""
+        return Warehouse(self.spark, self.root, seq)
+
+    def fork(self, root: str) -> "Warehouse":
+        self.store.fork(root)
+        return Warehouse(self.spark, root)
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, TABLES[name])
@@ -140,3 +149,69 @@ def persisted(df: DataFrame) -> DataFrame:
 
 __all__ = ["Warehouse", "TABLES", "load_dimensions", "load_fact", "single_load_star", "dimension_batch",
            "fact_batch", "merge_dimension", "merge_fact", "IntegrityError", "persisted"]
+
+
+# -- the original scripts' merges -------------------------------------------
+PRODUCT_MATCH = ["product_name", "product_description", "product_price"]
+FACT_MATCH = ["product_id", "craftsman_id", "customer_id", "order_created_date"]
+
+
+def merge_products_as_written(target: DataFrame, batch_members: DataFrame, run_ts) -> DataFrame:
+    """Products merged the way the original load does it.
+
+    A member matches every table row with equal name, description and price,
+    whatever its source (NULLs never match); a matched row takes only the member's
+    product_type.  Unmatched members are inserted with their own id and source.
+    Raises when one table row is matched by two members.
+    """
+    from atelier.operators.keys import assign_ids, max_id
+
+    t = target.alias("t")
+    m = batch_members.select(*[F.col(c).alias(f"m_{c}") for c in batch_members.columns]).alias("m")
+    cond = [F.col(f"t.{c}") == F.col(f"m.m_{c}") for c in PRODUCT_MATCH]
+    pairs = t.join(m, cond, "inner")
+    raise_if_any(pairs.groupBy("t.product_id").count().filter("count > 1"),
+                 "a product row matched by several members")
+    new_type = pairs.select(F.col("t.product_id").alias("_pid"), F.col("m.m_product_type").alias("_type"))
+    updated = (target.join(new_type, target["product_id"] == new_type["_pid"], "left")
+               .withColumn("product_type", F.when(F.col("_pid").isNotNull(), F.col("_type"))
+                           .otherwise(F.col("product_type")))
+               .select(*target.columns))
+    fresh = batch_members.join(target.select(*PRODUCT_MATCH), PRODUCT_MATCH, "left_anti")
+    inserted = (fresh.select(F.col("product_id").alias("product_ext_id"), "product_name", "product_description",
+                             "product_type", "product_price", F.lit(run_ts).cast("timestamp_ntz").alias("load_dttm"),
+                             "source_id"))
+    inserted = assign_ids(inserted, ["source_id", "product_ext_id", *PRODUCT_MATCH, "product_type"],
+                          max_id(target, "product_id"), "product_id")
+    return updated.unionByName(inserted.select(*target.columns))
+
+
+def merge_fact_as_written(target: DataFrame, staged_rows: DataFrame, run_ts) -> DataFrame:
+    """Orders merged the way the original load does it.
+
+    A staged row matches every table row with equal product, craftsman, customer
+    and creation date, whatever the source or order id (a NULL date never
+    matches); matched rows take the staged completion date and status and are
+    restamped.  Unmatched staged rows are all inserted.  Raises when one table
+    row is matched by two or more staged rows.
+    """
+    from atelier.operators.keys import assign_ids, max_id
+
+    ts = F.lit(run_ts).cast("timestamp_ntz")
+    s = staged_rows.select(*[F.col(c).alias(f"s_{c}") for c in staged_rows.columns])
+    cond = [target[c] == s[f"s_{c}"] for c in FACT_MATCH]
+    pairs = target.join(s, cond, "inner")
+    raise_if_any(pairs.groupBy("id").count().filter("count > 1"), "an order row matched by several staged rows")
+    upd = pairs.select(F.col("id").alias("_mid"), F.col("s_order_completion_date").alias("_done"),
+                       F.col("s_order_status").alias("_status"))
+    updated = (target.join(upd, target["id"] == upd["_mid"], "left")
+               .withColumn("order_completion_date", F.when(F.col("_mid").isNotNull(), F.col("_done"))
+                           .otherwise(F.col("order_completion_date")))
+               .withColumn("order_status", F.when(F.col("_mid").isNotNull(), F.col("_status"))
+                           .otherwise(F.col("order_status")))
+               .withColumn("load_dttm", F.when(F.col("_mid").isNotNull(), ts).otherwise(F.col("load_dttm")))
+               .select(*target.columns))
+    matchable = target.select(*FACT_MATCH).filter(F.col("order_created_date").isNotNull()).distinct()
+    fresh = staged_rows.join(matchable, FACT_MATCH, "left_anti").withColumn("load_dttm", ts)
+    inserted = assign_ids(fresh, [c for c in fresh.columns if c != "load_dttm"], max_id(target, "id"), "id")
+    return updated.unionByName(inserted.select(*target.columns))
