@@ -42,3 +42,26 @@ def run_batches(spark: SparkSession, root: str, batches, as_of) -> Warehouse:
     for sources, run_ts in batches:
         run_batch(wh, sources, run_ts, as_of)
     return wh
+
+
+def replay(spark: SparkSession, root: str, plan, as_of):
+    """Backfill: load and refresh each (label date, SourceTables, run_ts) of ``plan`` in order.
+
+    Warehouse, mart and mark carry over between batches.  Returns one row per
+    batch: cutoff, orders_loaded, rows_inserted, rows_updated, mark.
+    """
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, root)
+    rows = []
+    for cutoff, sources, run_ts in plan:
+        result = run_batch(wh, sources, run_ts, as_of)
+        orders = wh.table("f_order").count()
+        counts = {"insert": 0, "update": 0}
+        if result["changes"] is not None:
+            for r in (wh.written(result["changes"], "customer_report_datamart")
+                      .groupBy("_action").count().collect()):
+                counts[r["_action"]] = r["count"]
+        rows.append((cutoff, orders, counts.get("insert", 0), counts.get("update", 0), refreshing.current_mark(wh)))
+    schema = "cutoff date, orders_loaded long, rows_inserted long, rows_updated long, mark timestamp_ntz"
+    return spark.createDataFrame(rows, schema).withColumn("mark", F.col("mark"))

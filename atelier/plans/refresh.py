@@ -71,6 +71,14 @@ def refresh(wh: Warehouse, run_ts, as_of) -> dict:
     Rejects a ``run_ts`` not later than the current mark before writing anything.
     An empty delta writes nothing and appends no mark.
     """
+    result = refresh_mart(wh, run_ts, as_of)
+    if result["new_mark"] is not None:
+        append_mark(wh, result["new_mark"])
+    return result
+
+
+def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
+    """The mart and quarantine part of :func:`refresh`, committed together; the mark is not appended."""
     mark = current_mark(wh)
     run_ts = dt.datetime.fromisoformat(str(run_ts))
     if run_ts <= mark:
@@ -91,7 +99,6 @@ def refresh(wh: Warehouse, run_ts, as_of) -> dict:
         quarantine = _quarantine(wh, star, groups, fresh)
         written = {MART: wh.store.write(MART, merged), QUARANTINE: wh.store.write(QUARANTINE, quarantine)}
         wh.store.commit(written, {"step": "refresh", "run_ts": str(run_ts)})
-        append_mark(wh, new_mark)
         return {"mark": mark, "new_mark": new_mark, "changes": written[MART]}
     finally:
         groups.unpersist()
@@ -122,7 +129,9 @@ def append_mark(wh: Warehouse, mark) -> None:
 def changes(wh: Warehouse, path: str | None) -> DataFrame:
     """Rows a refresh inserted or updated, without id, with action 'insert' or 'update'."""
     if path is None:
-        return wh.spark.createDataFrame([], wh.table(MART).drop("id").schema.add("action", "string"))
+        return wh.spark.createDataFrame([], "customer_id long").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in wh.table(MART).drop("id").schema],
+            F.lit(None).cast("string").alias("action")).limit(0)
     written = wh.written(path, MART)
     return (written.filter(F.col("_action").isin("insert", "update"))
             .select(*REPORT_COLS, F.col("_action").alias("action")))
@@ -189,3 +198,33 @@ def required_column_violations(wh: Warehouse, as_of) -> DataFrame:
                                  ["source_id", "_ext", "report_period"])
                  .select("table_name", "source_id", F.col("_ext").alias("ext_id"), "report_period", "column_name"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def delta_orders(wh: Warehouse, as_of) -> DataFrame:
+    """The orders the next refresh selects, with their group's presence in the mart.
+
+    One row per star row whose greatest load time is after the current mark:
+    source_id, order_id, customer_id, report_period, max_load_dttm, in_mart.
+    """
+    d = delta(warehouse_star(wh, as_of), current_mark(wh))
+    known = wh.table(MART).select(*REPORT_KEY).distinct().withColumn("in_mart", F.lit(True))
+    return (d.join(known, REPORT_KEY, "left")
+            .select("source_id", "order_id", "customer_id", "report_period", "max_load_dttm",
+                    F.coalesce(F.col("in_mart"), F.lit(False)).alias("in_mart")))
+
+
+def delta_groups(wh: Warehouse, as_of, in_mart: bool) -> DataFrame:
+    """Dated report groups of the delta that are (``in_mart``) or are not yet in the mart."""
+    d = delta_orders(wh, as_of).filter(F.col("report_period").isNotNull() & (F.col("in_mart") == F.lit(in_mart)))
+    return d.select(*REPORT_KEY).distinct()
+
+
+def update_candidates(wh: Warehouse, as_of) -> DataFrame:
+    """Recomputed report rows, from full history, of touched groups the mart already holds."""
+    star = warehouse_star(wh, as_of)
+    return recompute(wh, star, delta_groups(wh, as_of, True))
+
+
+def written_rows(wh: Warehouse, path: str, action: str) -> DataFrame:
+    """Mart rows a refresh wrote with the given action ('insert' or 'update'), ids included."""
+    return wh.written(path, MART).filter(F.col("_action") == action).drop("_action")

@@ -10,6 +10,7 @@ lacks a dimension member.
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from atelier.operators.checks import (IntegrityError, all_orphans, raise_if_any, raise_if_any_of,
                                       unique_by_key)
@@ -62,7 +63,8 @@ class Warehouse:
 
     def written(self, path: str, name: str) -> DataFrame:
         """A written version with its ``_action`` column (what the load did to each row)."""
-        return self.spark.read.schema(TABLES[name].add("_action", "string")).parquet(path)
+        schema = T.StructType(TABLES[name].fields + [T.StructField("_action", T.StringType())])
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def dimension_batch(staged: DataFrame, dimension: str):
