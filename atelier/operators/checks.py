@@ -19,22 +19,6 @@ def key_variants(df: DataFrame, keys, value_cols) -> DataFrame:
             .filter(F.col("count") >= 2).withColumnRenamed("count", "variants"))
 
 
-def unique_by_key(df: DataFrame, keys, value_cols):
-    """Collapse ``df`` to one row per key and flag keys with conflicting rows.
-
-    One aggregation: the smallest and largest value tuple of each key.  They differ
-    exactly when the key has two distinct rows, so the flag needs no second pass,
-    and partial aggregation keeps a hot key from reaching one task whole.
-    Returns (rows, conflicts): rows hold ``keys`` + ``value_cols`` (the smallest
-    tuple), conflicts hold the keys with more than one distinct row.
-    """
-    vals = F.struct(*[F.col(c) for c in value_cols])
-    agg = df.groupBy(*keys).agg(F.min(vals).alias("_lo"), F.max(vals).alias("_hi"))
-    rows = agg.select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in value_cols],
-                      (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"))
-    return rows.drop("_conflict"), rows.filter("_conflict").select(*keys)
-
-
 def raise_if_any(df: DataFrame, message: str, sample: int = 5) -> None:
     """Raise :class:`IntegrityError` naming a few offending rows, if ``df`` has any."""
     rows = df.limit(sample).collect()

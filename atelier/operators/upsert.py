@@ -28,14 +28,16 @@ def _changed(cols):
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys, update_cols, run_ts, *, id_col: str,
-           touch: str = "on_change", ts_col: str = "load_dttm", key_map=None) -> DataFrame:
+           touch: str = "on_change", ts_col: str = "load_dttm", key_map=None,
+           start: int | None = None) -> DataFrame:
     """Merge ``batch`` into ``target``; both must be unique on ``keys``.
 
     ``key_map`` renames batch columns to target names (e.g. staged ``customer_id``
     to ``customer_ext_id``).  ``update_cols`` take the batch's value on a match;
     other columns keep the target's.  ``touch`` says when a match restamps
     ``ts_col`` with ``run_ts``: 'on_change' (some update column differs, NULLs
-    equal), 'always' or 'never'.  Returns target columns plus ``_action``.
+    equal), 'always' or 'never'.  New rows get ids above ``start`` (default: the
+    target's largest id).  Returns target columns plus ``_action``.
     """
     if touch not in TOUCH_MODES:
         raise ValueError(f"touch must be one of {TOUCH_MODES}")
@@ -68,7 +70,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys, update_cols, run_ts, *, id
     action = (F.when(in_t & in_b, F.when(changed | restamp, "update").otherwise("same"))
               .when(in_b, "insert").otherwise("kept"))
     merged = j.select(*out, action.alias("_action"))
-    start = max_id(target, id_col)
+    start = max_id(target, id_col) if start is None else start
     old = merged.filter(F.col("_action") != "insert")
     new = assign_ids(merged.filter(F.col("_action") == "insert").drop(id_col), keys, start, id_col)
     return old.unionByName(new.select(*cols, "_action"))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.operators import report
-from atelier.operators.keys import max_id
 from atelier.operators.upsert import upsert
 from atelier.plans.warehouse import Warehouse
 from atelier.schemas import REPORT_COLS, REPORT_KEY
@@ -94,7 +93,7 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         writable, held = report.quarantine_split(fresh)
         mart = wh.table(MART)
         merged = upsert(mart, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
-                        id_col="id", touch="always")
+                        id_col="id", touch="always", start=wh.max_id(MART, "id"))
         merged = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
         quarantine = _quarantine(wh, star, groups, fresh)
         written = {MART: wh.store.write(MART, merged), QUARANTINE: wh.store.write(QUARANTINE, quarantine)}
@@ -121,7 +120,7 @@ def _quarantine(wh: Warehouse, star: DataFrame, groups: DataFrame, fresh: DataFr
 
 def append_mark(wh: Warehouse, mark) -> None:
     log = wh.table(LOG)
-    next_id = max_id(log, "id") + 1
+    next_id = wh.max_id(LOG, "id") + 1
     row = wh.spark.createDataFrame([(next_id, mark)], "id long, load_dttm timestamp_ntz")
     wh.store.commit({LOG: wh.store.write(LOG, log.unionByName(row))}, {"step": "mark", "mark": str(mark)})
 

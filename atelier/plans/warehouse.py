@@ -7,13 +7,11 @@ checks its batch first and writes nothing when a key is ambiguous or a fact
 lacks a dimension member.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atelier.operators.checks import (IntegrityError, all_orphans, raise_if_any, raise_if_any_of,
-                                      unique_by_key)
+from atelier.operators.checks import IntegrityError, all_orphans, raise_if_any, raise_if_any_of
 from atelier.operators.report import ENRICHED_COLS, derive
 from atelier.operators.upsert import upsert
 from atelier.plans.storage import TableStore
@@ -61,42 +59,82 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, TABLES[name])
 
+    def max_id(self, name: str, id_col: str) -> int:
+        """The table's largest id; 0 without running a job when the table has no version yet."""
+        from atelier.operators.keys import max_id
+        return max_id(self.table(name), id_col) if self.store.version(name) else 0
+
     def written(self, path: str, name: str) -> DataFrame:
         """A written version with its ``_action`` column (what the load did to each row)."""
         schema = T.StructType(TABLES[name].fields + [T.StructField("_action", T.StringType())])
         return self.spark.read.schema(schema).parquet(path)
 
 
-def dimension_batch(staged: DataFrame, dimension: str):
-    """Members of one dimension, one row per (source_id, id), and the conflicting keys."""
+def dimension_batch(staged: DataFrame, dimension: str) -> DataFrame:
+    """Distinct members of one dimension; one row per (source_id, id) once the batch checks pass."""
     _, id_col, attrs, _ = DIMENSIONS[dimension]
-    return unique_by_key(staged, ["source_id", id_col], attrs)
+    return staged.select("source_id", id_col, *attrs).distinct()
+
+
+def fact_batch(staged: DataFrame) -> DataFrame:
+    """Distinct fact rows; one row per (source_id, order_id) once the batch checks pass."""
+    return fact_rows(staged).distinct()
+
+
+# Per checked table: its id column and the value columns that must agree, placed
+# in a common tuple (three strings, two dates, three longs) so that one
+# aggregation can compare all tables.
+_KEYED = {
+    "craftsman": ("craftsman_id", dict(s1="craftsman_name", s2="craftsman_address", s3="craftsman_email",
+                                       d1="craftsman_birthday")),
+    "customer": ("customer_id", dict(s1="customer_name", s2="customer_address", s3="customer_email",
+                                     d1="customer_birthday")),
+    "product": ("product_id", dict(s1="product_name", s2="product_description", s3="product_type",
+                                   l1="product_price")),
+    "order": ("order_id", dict(s1="order_status", d1="order_created_date", d2="order_completion_date",
+                               l1="product_id", l2="craftsman_id", l3="customer_id")),
+}
+_TUPLE = [("s1", "string"), ("s2", "string"), ("s3", "string"), ("d1", "date"), ("d2", "date"),
+          ("l1", "long"), ("l2", "long"), ("l3", "long")]
+
+
+def _tuple(cols: dict):
+    return F.struct(*[(F.col(cols[f]) if f in cols else F.lit(None).cast(t)).alias(f) for f, t in _TUPLE])
 
 
-def fact_batch(staged: DataFrame):
-    """Fact rows, one per (source_id, order_id), and the keys with conflicting rows."""
-    rows = fact_rows(staged)
-    return unique_by_key(rows, FACT_KEY, [c for c in FACT_STAGING_COLS if c not in FACT_KEY])
+def batch_conflicts(staged: DataFrame, kinds=("craftsman", "customer", "product", "order")) -> DataFrame:
+    """Keys of the staged feed that carry two different rows, for several tables at once.
+
+    Each staged row emits one (kind, source_id, id, values) entry per table.
+    The distinct entries are then counted per key: two or more means the key is
+    ambiguous.  One pass over the feed covers all four checks, exact comparison
+    included (NULLs equal), and repeated member entries collapse in the map-side
+    partial aggregation before any shuffle.  Returns kind, source_id, id.
+    """
+    entries = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(_KEYED[k][0]).alias("id"), _tuple(_KEYED[k][1]).alias("v"))
+                        for k in kinds])
+    e = staged.select("source_id", F.explode(entries).alias("e")).select("source_id", "e.*")
+    return (e.distinct().groupBy("kind", "source_id", "id").count()
+            .filter(F.col("count") > 1).select("kind", "source_id", "id"))
 
 
-def batch_checks(staged: DataFrame, fact: bool = True):
+def batch_checks(staged: DataFrame, dims: bool = True, fact: bool = True):
     """The key checks of a load of ``staged``, as (offending rows, message) pairs."""
-    checks = [(dimension_batch(staged, dim)[1], f"conflicting {dim} members in the batch")
-              for dim in DIMENSIONS]
-    if fact:
-        checks.append((fact_batch(staged)[1], "conflicting order rows in the batch"))
-    return checks
+    kinds = (("craftsman", "customer", "product") if dims else ()) + (("order",) if fact else ())
+    return [(batch_conflicts(staged, kinds), "keys with conflicting rows in the batch")]
 
 
-def merge_dimension(target: DataFrame, batch: DataFrame, dimension: str, run_ts, touch: str) -> DataFrame:
+def merge_dimension(target: DataFrame, batch: DataFrame, dimension: str, run_ts, touch: str,
+                    start: int | None = None) -> DataFrame:
     table, id_col, attrs, _ = DIMENSIONS[dimension]
     ext = id_col.replace("_id", "_ext_id")
     return upsert(target, batch, ["source_id", ext], attrs, run_ts, id_col=id_col, touch=touch,
-                  key_map={id_col: ext})
+                  key_map={id_col: ext}, start=start)
 
 
-def merge_fact(target: DataFrame, batch: DataFrame, run_ts, touch: str = "on_change") -> DataFrame:
-    return upsert(target, batch, FACT_KEY, FACT_UPDATES, run_ts, id_col="id", touch=touch)
+def merge_fact(target: DataFrame, batch: DataFrame, run_ts, touch: str = "on_change",
+               start: int | None = None) -> DataFrame:
+    return upsert(target, batch, FACT_KEY, FACT_UPDATES, run_ts, id_col="id", touch=touch, start=start)
 
 
 def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "documented") -> dict:
@@ -107,11 +145,12 @@ def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "do
     current in one commit.  Returns {table: written version path}.
     """
     raise_if_any_of(batch_checks(staged, fact=False))
-    batches = {dim: dimension_batch(staged, dim)[0] for dim in DIMENSIONS}
+    batches = {dim: dimension_batch(staged, dim) for dim in DIMENSIONS}
     written = {}
     for dim, rows in batches.items():
         table = DIMENSIONS[dim][0]
-        merged = merge_dimension(wh.table(table), rows, dim, run_ts, TOUCH[profile][dim])
+        merged = merge_dimension(wh.table(table), rows, dim, run_ts, TOUCH[profile][dim],
+                                 start=wh.max_id(table, DIMENSIONS[dim][1]))
         written[table] = wh.store.write(table, merged)
     wh.store.commit(written, {"step": "dimensions", "run_ts": str(run_ts)})
     return written
@@ -123,11 +162,11 @@ def load_fact(wh: Warehouse, staged: DataFrame, run_ts) -> dict:
     Checks first that (source_id, order_id) is unique in the batch and that every
     order finds its customer, craftsman and product by (source_id, external id).
     """
-    rows, conflicts = fact_batch(staged)
-    raise_if_any(conflicts, "conflicting order rows in the batch")
+    raise_if_any_of(batch_checks(staged, dims=False))
+    rows = fact_batch(staged)
     orphans = all_orphans(rows, wh.table("d_customer"), wh.table("d_craftsman"), wh.table("d_product"))
     raise_if_any(orphans, "orders without a dimension member")
-    merged = merge_fact(wh.table("f_order"), rows, run_ts)
+    merged = merge_fact(wh.table("f_order"), rows, run_ts, start=wh.max_id("f_order", "id"))
     written = {"f_order": wh.store.write("f_order", merged)}
     wh.store.commit(written, {"step": "fact", "run_ts": str(run_ts)})
     return written
@@ -138,19 +177,15 @@ def single_load_star(staged: DataFrame, as_of) -> DataFrame:
 
     When every member key and order key of the feed is unambiguous, each staged
     row is exactly one fact row with its three members, so the star is the feed
-    itself plus the derived columns.  The four key checks run first and raise
-    as the load would.
+    itself plus the derived columns.  The four key checks run first, in one
+    job, and raise as the load would.
     """
     raise_if_any_of(batch_checks(staged))
     return derive(staged, as_of).select(*ENRICHED_COLS)
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 __all__ = ["Warehouse", "TABLES", "load_dimensions", "load_fact", "single_load_star", "dimension_batch",
-           "fact_batch", "merge_dimension", "merge_fact", "IntegrityError", "persisted"]
+           "fact_batch", "merge_dimension", "merge_fact", "IntegrityError"]
 
 
 # -- the original scripts' merges -------------------------------------------
