@@ -487,3 +487,44 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     from atelier.plans import refresh as refreshing
     wh = load_all(spark, root, dt.datetime(2025, 1, 1, 12, 0, 0))
     return refreshing.required_column_violations(wh, AS_OF)
+
+
+# -- streaming jobs ------------------------------------------------------------
+def _stream_store(spark: SparkSession, purpose: str):
+    from atelier.plans.warehouse import Warehouse
+    from atelier.session import scratch_root
+    root = scratch_root(spark, purpose)
+    return Warehouse(spark, root), f"{root}/_stream_checkpoint"
+
+
+def stream_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Stage the order tables as streams; the staged rows written once all have arrived."""
+    from atelier.streaming import feeds
+    wh, ckpt = _stream_store(spark, "stream-staging")
+    feeds.run(feeds.staged_stream(spark, root), feeds.append_staged(wh), ckpt)
+    return feeds.staged_table(wh)
+
+
+def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain dimensions and the order fact from streamed orders; the final fact table."""
+    from atelier.streaming import feeds
+    wh, ckpt = _stream_store(spark, "stream-fact")
+    feeds.run(feeds.staged_stream(spark, root), feeds.upsert_fact(wh), ckpt)
+    return wh.table("f_order")
+
+
+def stream_customer_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the report mart current as orders stream in; the final mart."""
+    from atelier.streaming import feeds
+    wh, ckpt = _stream_store(spark, "stream-report")
+    feeds.run(feeds.staged_stream(spark, root), feeds.refresh_report(wh, AS_OF), ckpt)
+    return wh.table("customer_report_datamart")
+
+
+def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running staged-order counts per source and status, after all rows have arrived."""
+    from atelier.streaming import feeds
+    wh, ckpt = _stream_store(spark, "stream-status")
+    feeds.run(feeds.status_counts_stream(feeds.staged_stream(spark, root)), feeds.count_statuses(wh), ckpt,
+              output_mode="complete")
+    return feeds.status_table(wh)
