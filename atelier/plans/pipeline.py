@@ -6,7 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 from atelier.plans import refresh as refreshing
-from atelier.plans.warehouse import Warehouse, load_dimensions, load_fact
+from atelier.operators.checks import raise_if_any_of
+from atelier.plans.warehouse import Warehouse, batch_checks, load_dimensions, load_fact
 from atelier.sources.conform import stage
 from atelier.sources.tables import SourceTables
 
@@ -22,10 +23,14 @@ def stage_once(sources: SourceTables):
 
 
 def load(wh: Warehouse, sources: SourceTables, run_ts, profile: str = "documented") -> dict:
-    """Stage the sources once and load dimensions, then the fact, from that feed."""
+    """Stage the sources once and load dimensions, then the fact, from that feed.
+
+    The four key checks run together, in one job, before anything is written.
+    """
     with stage_once(sources) as staged:
-        written = load_dimensions(wh, staged, run_ts, profile)
-        written.update(load_fact(wh, staged, run_ts))
+        raise_if_any_of(batch_checks(staged))
+        written = load_dimensions(wh, staged, run_ts, profile, checked=True)
+        written.update(load_fact(wh, staged, run_ts, checked=True))
         return written
 
 

@@ -57,10 +57,12 @@ def changed_groups(star: DataFrame, mark) -> DataFrame:
             .agg(F.max("max_load_dttm").alias("max_load_dttm")))
 
 
-def recompute(wh: Warehouse, star: DataFrame, groups: DataFrame) -> DataFrame:
-    """Report rows of ``groups`` (dated ones) from the full history of the star."""
-    keys = groups.filter(F.col("report_period").isNotNull()).select(*REPORT_KEY)
-    rows = star.join(keys, REPORT_KEY, "left_semi")
+def recompute(wh: Warehouse, star: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Report rows of ``groups`` (dated ones) from the full history of the star; all groups when None."""
+    rows = star
+    if groups is not None:
+        keys = groups.filter(F.col("report_period").isNotNull()).select(*REPORT_KEY)
+        rows = star.join(keys, REPORT_KEY, "left_semi")
     return report.customer_report(rows, customers=mart_customers(wh))
 
 
@@ -89,7 +91,8 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         new_mark = row["m"] if row else None
         if new_mark is None:
             return {"mark": mark, "new_mark": None, "changes": None}
-        fresh = recompute(wh, star, groups)
+        # With an empty log every order is in the delta: rebuild without narrowing the star.
+        fresh = recompute(wh, star, None if mark == DEFAULT_MARK else groups)
         writable, held = report.quarantine_split(fresh)
         mart = wh.table(MART)
         merged = upsert(mart, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,

@@ -137,14 +137,17 @@ def merge_fact(target: DataFrame, batch: DataFrame, run_ts, touch: str = "on_cha
     return upsert(target, batch, FACT_KEY, FACT_UPDATES, run_ts, id_col="id", touch=touch, start=start)
 
 
-def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "documented") -> dict:
+def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "documented",
+                    checked: bool = False) -> dict:
     """Upsert the craftsman, product and customer dimensions from the staged feed.
 
-    All three batches are checked before anything is written; a key with two
-    different member rows fails the whole load.  The three new versions become
-    current in one commit.  Returns {table: written version path}.
+    All three batches are checked before anything is written (unless ``checked``
+    says the caller already did); a key with two different member rows fails the
+    whole load.  The three new versions become current in one commit.  Returns
+    {table: written version path}.
     """
-    raise_if_any_of(batch_checks(staged, fact=False))
+    if not checked:
+        raise_if_any_of(batch_checks(staged, fact=False))
     batches = {dim: dimension_batch(staged, dim) for dim in DIMENSIONS}
     written = {}
     for dim, rows in batches.items():
@@ -156,13 +159,15 @@ def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "do
     return written
 
 
-def load_fact(wh: Warehouse, staged: DataFrame, run_ts) -> dict:
+def load_fact(wh: Warehouse, staged: DataFrame, run_ts, checked: bool = False) -> dict:
     """Upsert the order fact after the dimensions.
 
-    Checks first that (source_id, order_id) is unique in the batch and that every
-    order finds its customer, craftsman and product by (source_id, external id).
+    Checks first that (source_id, order_id) is unique in the batch (unless
+    ``checked``) and that every order finds its customer, craftsman and product
+    by (source_id, external id).
     """
-    raise_if_any_of(batch_checks(staged, dims=False))
+    if not checked:
+        raise_if_any_of(batch_checks(staged, dims=False))
     rows = fact_batch(staged)
     orphans = all_orphans(rows, wh.table("d_customer"), wh.table("d_craftsman"), wh.table("d_product"))
     raise_if_any(orphans, "orders without a dimension member")
@@ -181,7 +186,10 @@ def single_load_star(staged: DataFrame, as_of) -> DataFrame:
     job, and raise as the load would.
     """
     raise_if_any_of(batch_checks(staged))
-    return derive(staged, as_of).select(*ENRICHED_COLS)
+    # A fact joins its members by id, so a row without one of them never reaches the star.
+    keyed = staged.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
+                          & F.col("craftsman_id").isNotNull() & F.col("product_id").isNotNull())
+    return derive(keyed, as_of).select(*ENRICHED_COLS)
 
 
 __all__ = ["Warehouse", "TABLES", "load_dimensions", "load_fact", "single_load_star", "dimension_batch",
