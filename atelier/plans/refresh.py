@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.functions import report_period
 from atelier.operators import report
 from atelier.operators.upsert import upsert
 from atelier.plans.warehouse import Warehouse
@@ -32,9 +33,27 @@ def current_mark(wh: Warehouse) -> dt.datetime:
     return row["m"] if row and row["m"] is not None else DEFAULT_MARK
 
 
-def warehouse_star(wh: Warehouse, as_of, customer_attrs: bool = False) -> DataFrame:
-    return report.star(wh.table("f_order"), wh.table("d_customer"), wh.table("d_craftsman"),
-                       wh.table("d_product"), as_of, customer_attrs=customer_attrs)
+def warehouse_star(wh: Warehouse, as_of, customer_attrs: bool = False, fact: DataFrame | None = None) -> DataFrame:
+    """The star of the warehouse; ``fact`` replaces the fact table, e.g. by a subset of it."""
+    return report.star(wh.table("f_order") if fact is None else fact, wh.table("d_customer"),
+                       wh.table("d_craftsman"), wh.table("d_product"), as_of, customer_attrs=customer_attrs)
+
+
+def facts_of(wh: Warehouse, orders: DataFrame | None) -> DataFrame:
+    """The fact rows of ``orders`` ((source_id, order_id) pairs), or all of them for None.
+
+    The subset is taken before the star's joins, so only those facts are joined.
+    """
+    fact = wh.table("f_order")
+    return fact if orders is None else fact.join(orders, ["source_id", "order_id"], "left_semi")
+
+
+def facts_of_groups(wh: Warehouse, groups: DataFrame) -> DataFrame:
+    """The fact rows of the given dated report groups, taken before the star's joins."""
+    keys = groups.filter(F.col("report_period").isNotNull()).select(*REPORT_KEY)
+    fact = wh.table("f_order")
+    with_period = fact.withColumn("report_period", report_period("order_created_date"))
+    return with_period.join(keys, REPORT_KEY, "left_semi").select(*fact.columns)
 
 
 def delta(star: DataFrame, mark) -> DataFrame:
@@ -47,23 +66,44 @@ def mart_customers(wh: Warehouse) -> DataFrame:
                                          *report.CUSTOMER_ATTRS)
 
 
+def changed_orders(wh: Warehouse, mark) -> DataFrame | None:
+    """(source_id, order_id) of orders that may have changed since ``mark``; None means all.
+
+    An order changed when its fact row or one of its members was loaded after the
+    mark.  Instead of joining the whole fact to all three dimensions to find out,
+    only the changed members are taken (usually few, so adaptive execution can
+    broadcast them) and semi-joined to a narrow scan of the fact; facts loaded
+    after the mark come from a filtered scan.  On the first refresh everything is
+    new and no narrowing is attempted.
+    """
+    if mark == DEFAULT_MARK:
+        return None
+    after = F.col("load_dttm") > F.lit(mark).cast("timestamp_ntz")
+    fact = wh.table("f_order").select("source_id", "order_id", "customer_id", "craftsman_id", "product_id",
+                                      "load_dttm")
+    parts = [fact.filter(after).select("source_id", "order_id")]
+    for table, ext, col in (("d_customer", "customer_ext_id", "customer_id"),
+                            ("d_craftsman", "craftsman_ext_id", "craftsman_id"),
+                            ("d_product", "product_ext_id", "product_id")):
+        changed = wh.table(table).filter(after).select("source_id", F.col(ext).alias(col))
+        parts.append(fact.join(changed, ["source_id", col], "left_semi").select("source_id", "order_id"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3]).distinct()
+
+
 def changed_groups(star: DataFrame, mark) -> DataFrame:
     """Report groups touched since ``mark`` with their newest load time (NULL month for undated orders).
 
-    Only ids and load times are read here, so the scan behind it stays narrow.
+    Only ids and load times are read here, so the scans behind it stay narrow.
     """
-    return (delta(star.select("source_id", "customer_id", "report_period", "max_load_dttm"), mark)
-            .groupBy("source_id", "customer_id", "report_period")
+    rows = star.select("source_id", "customer_id", "report_period", "max_load_dttm")
+    return (delta(rows, mark).groupBy("source_id", "customer_id", "report_period")
             .agg(F.max("max_load_dttm").alias("max_load_dttm")))
 
 
-def recompute(wh: Warehouse, star: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Report rows of ``groups`` (dated ones) from the full history of the star; all groups when None."""
-    rows = star
-    if groups is not None:
-        keys = groups.filter(F.col("report_period").isNotNull()).select(*REPORT_KEY)
-        rows = star.join(keys, REPORT_KEY, "left_semi")
-    return report.customer_report(rows, customers=mart_customers(wh))
+def recompute(wh: Warehouse, groups: DataFrame | None, as_of) -> DataFrame:
+    """Report rows of ``groups`` (dated ones) from their full history; all groups when None."""
+    fact = None if groups is None else facts_of_groups(wh, groups)
+    return report.customer_report(warehouse_star(wh, as_of, fact=fact), customers=mart_customers(wh))
 
 
 def refresh(wh: Warehouse, run_ts, as_of) -> dict:
@@ -84,7 +124,7 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     run_ts = dt.datetime.fromisoformat(str(run_ts))
     if run_ts <= mark:
         raise ValueError(f"run_ts {run_ts} is not after the current mark {mark}")
-    star = warehouse_star(wh, as_of)
+    star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
     groups = changed_groups(star, mark).persist()
     try:
         row = groups.agg(F.max("max_load_dttm").alias("m")).first()
@@ -92,13 +132,13 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         if new_mark is None:
             return {"mark": mark, "new_mark": None, "changes": None}
         # With an empty log every order is in the delta: rebuild without narrowing the star.
-        fresh = recompute(wh, star, None if mark == DEFAULT_MARK else groups)
+        fresh = recompute(wh, None if mark == DEFAULT_MARK else groups, as_of)
         writable, held = report.quarantine_split(fresh)
         mart = wh.table(MART)
         merged = upsert(mart, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
                         id_col="id", touch="always", start=wh.max_id(MART, "id"))
         merged = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-        quarantine = _quarantine(wh, star, groups, fresh)
+        quarantine = _quarantine(wh, as_of, groups, fresh)
         written = {MART: wh.store.write(MART, merged), QUARANTINE: wh.store.write(QUARANTINE, quarantine)}
         wh.store.commit(written, {"step": "refresh", "run_ts": str(run_ts)})
         return {"mark": mark, "new_mark": new_mark, "changes": written[MART]}
@@ -106,12 +146,13 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         groups.unpersist()
 
 
-def _quarantine(wh: Warehouse, star: DataFrame, groups: DataFrame, fresh: DataFrame) -> DataFrame:
+def _quarantine(wh: Warehouse, as_of, groups: DataFrame, fresh: DataFrame) -> DataFrame:
     """The quarantine table after the refresh: old entries of untouched groups plus
     the held-back rows of touched ones."""
     touched_customers = groups.filter(F.col("report_period").isNull()).select("source_id", "customer_id")
-    undated = star.filter(F.col("order_created_date").isNull()).join(touched_customers, ["source_id", "customer_id"],
-                                                                     "left_semi")
+    undated_facts = (wh.table("f_order").filter(F.col("order_created_date").isNull())
+                     .join(touched_customers, ["source_id", "customer_id"], "left_semi"))
+    undated = warehouse_star(wh, as_of, fact=undated_facts)
     new = report.quarantine_rows(fresh, undated)
     old = wh.table(QUARANTINE)
     old_groups = (old.filter(F.col("report_period").isNotNull())
@@ -208,7 +249,8 @@ def delta_orders(wh: Warehouse, as_of) -> DataFrame:
     One row per star row whose greatest load time is after the current mark:
     source_id, order_id, customer_id, report_period, max_load_dttm, in_mart.
     """
-    d = delta(warehouse_star(wh, as_of), current_mark(wh))
+    mark = current_mark(wh)
+    d = delta(warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark))), mark)
     known = wh.table(MART).select(*REPORT_KEY).distinct().withColumn("in_mart", F.lit(True))
     return (d.join(known, REPORT_KEY, "left")
             .select("source_id", "order_id", "customer_id", "report_period", "max_load_dttm",
@@ -223,8 +265,7 @@ def delta_groups(wh: Warehouse, as_of, in_mart: bool) -> DataFrame:
 
 def update_candidates(wh: Warehouse, as_of) -> DataFrame:
     """Recomputed report rows, from full history, of touched groups the mart already holds."""
-    star = warehouse_star(wh, as_of)
-    return recompute(wh, star, delta_groups(wh, as_of, True))
+    return recompute(wh, delta_groups(wh, as_of, True), as_of)
 
 
 def written_rows(wh: Warehouse, path: str, action: str) -> DataFrame:
