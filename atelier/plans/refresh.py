@@ -163,10 +163,10 @@ def _quarantine(wh: Warehouse, as_of, groups: DataFrame, fresh: DataFrame) -> Da
 
 
 def append_mark(wh: Warehouse, mark) -> None:
-    log = wh.table(LOG)
+    """Add one entry to the load log; earlier entries are not rewritten."""
     next_id = wh.max_id(LOG, "id") + 1
-    row = wh.spark.createDataFrame([(next_id, mark)], "id long, load_dttm timestamp_ntz")
-    wh.store.commit({LOG: wh.store.write(LOG, log.unionByName(row))}, {"step": "mark", "mark": str(mark)})
+    row = wh.spark.createDataFrame([(next_id, mark)], "id long, load_dttm timestamp_ntz").coalesce(1)
+    wh.store.append(LOG, row, {"step": "mark", "mark": str(mark)})
 
 
 def changes(wh: Warehouse, path: str | None) -> DataFrame:

@@ -48,6 +48,18 @@ class Warehouse:
         self.root = root
         self.store = TableStore(spark, root, at)
 
+    def init(self, reset: bool = False) -> "Warehouse":
+        """Create every warehouse and mart table, empty, in one commit.
+
+        Tables that already exist are left alone unless ``reset`` is given; a reset
+        commits new empty versions and leaves earlier versions readable by commit.
+        """
+        names = [n for n in TABLES if reset or not self.store.version(n)]
+        if names:
+            written = {n: self.store.write(n, self.spark.createDataFrame([], TABLES[n])) for n in names}
+            self.store.commit(written, {"step": "init", "reset": reset})
+        return self
+
     def at(self, seq: int) -> "Warehouse":
         """The warehouse as it was after commit ``seq`` (read only)."""
         return Warehouse(self.spark, self.root, seq)

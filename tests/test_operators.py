@@ -145,3 +145,19 @@ def test_sketches_within_their_bounds(spark):
     staged = orders.withColumn("order_created_date", F.lit(day))
     distinct = sketches.approx_distinct_customers(staged).first()["approx_customers"]
     assert distinct == 700
+
+
+def test_store_commits_are_atomic_and_readable_back(spark):
+    from atelier.plans.warehouse import Warehouse
+    from atelier.session import scratch_root
+    wh = Warehouse(spark, scratch_root(spark, "store-test")).init()
+    assert wh.table("f_order").count() == 0 and wh.store.snapshot()["seq"] == 1
+    wh.init()
+    assert wh.store.snapshot()["seq"] == 1
+    row = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id long, load_dttm timestamp_ntz")
+    wh.store.append("load_dates_craftsman_report_datamart", row)
+    wh.store.append("load_dates_craftsman_report_datamart", row.selectExpr("2 AS id", "load_dttm"))
+    assert sorted(r["id"] for r in wh.table("load_dates_craftsman_report_datamart").collect()) == [1, 2]
+    assert wh.at(2).table("load_dates_craftsman_report_datamart").count() == 1
+    uncommitted = wh.store.write("f_order", spark.createDataFrame([], "id long"))
+    assert uncommitted and wh.table("f_order").count() == 0
