@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.operators import checks, keys, report
+from atelier.operators import keys, report
 from atelier.operators import profile as profiling
 from atelier.operators import sketches
 from atelier.sources import conform

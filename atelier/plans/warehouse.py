@@ -15,8 +15,8 @@ from atelier.operators.checks import IntegrityError, all_orphans, raise_if_any,
 from atelier.operators.report import ENRICHED_COLS, derive
 from atelier.operators.upsert import upsert
 from atelier.plans.storage import TableStore
-from atelier.schemas import (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER,
-                             FACT_STAGING_COLS, LOAD_LOG, MART, QUARANTINE)
+from atelier.schemas import (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, LOAD_LOG, MART,
+                             QUARANTINE)
 from atelier.sources.conform import fact_rows
 
 TABLES = {
@@ -121,13 +121,14 @@ def batch_conflicts(staged: DataFrame, kinds=("craftsman", "customer", "product"
     The distinct entries are then counted per key: two or more means the key is
     ambiguous.  One pass over the feed covers all four checks, exact comparison
     included (NULLs equal), and repeated member entries collapse in the map-side
-    partial aggregation before any shuffle.  Returns kind, source_id, id.
+    partial aggregation before any shuffle.  Returns kind, source_id, id and
+    variants (the number of distinct rows of the key, at least 2).
     """
     entries = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(_KEYED[k][0]).alias("id"), _tuple(_KEYED[k][1]).alias("v"))
                         for k in kinds])
     e = staged.select("source_id", F.explode(entries).alias("e")).select("source_id", "e.*")
     return (e.distinct().groupBy("kind", "source_id", "id").count()
-            .filter(F.col("count") > 1).select("kind", "source_id", "id"))
+            .filter(F.col("count") > 1).select("kind", "source_id", "id", F.col("count").alias("variants")))
 
 
 def batch_checks(staged: DataFrame, dims: bool = True, fact: bool = True):
