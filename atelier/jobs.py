@@ -150,6 +150,15 @@ def customer_report(spark: SparkSession, root: str) -> DataFrame:
     return report.customer_report(_star(spark, root))
 
 
+def craftsman_report(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly report per craftsman over all sources."""
+    from atelier.plans.warehouse import single_load_star
+    from atelier.operators.report import CRAFTSMAN_ATTRS, ENRICHED_COLS
+    staged = _staged(spark, root)
+    star = single_load_star(staged, AS_OF, extra_cols=CRAFTSMAN_ATTRS)
+    return report.craftsman_report(star.select(*ENRICHED_COLS, *CRAFTSMAN_ATTRS))
+
+
 def customer_report_as_written(spark: SparkSession, root: str) -> DataFrame:
     """The report as the original refresh would compute it into an empty mart."""
     return report.customer_report_as_written(_star(spark, root))
@@ -418,6 +427,32 @@ SELECT source_id, customer_id, NULL, 'order_created_date', CAST(count(*) AS BIGI
 FROM star WHERE order_created_date IS NULL GROUP BY 1, 2
 """
 
+CRAFTSMAN_REPORT_SQL = f"""
+WITH {_STAGED},
+star AS (SELECT *, CAST(order_completion_date - order_created_date AS INTEGER) AS diff_order_date,
+                strftime(order_created_date, '%Y-%m') AS report_period FROM staged
+         WHERE order_created_date IS NOT NULL),
+m AS (SELECT source_id, craftsman_id, report_period, min(craftsman_name) AS craftsman_name,
+             min(craftsman_address) AS craftsman_address, min(craftsman_birthday) AS craftsman_birthday,
+             min(craftsman_email) AS craftsman_email,
+             CAST(sum(product_price) AS DECIMAL(15,2)) AS craftsman_money,
+             CAST(round(CAST(sum(product_price) AS DECIMAL(20,0)) * 0.1, 0) AS BIGINT) AS platform_money,
+             CAST(count(*) AS BIGINT) AS count_order,
+             CAST(((200 * sum(product_price) + count(*)) // (2 * count(*))) / 100 AS DECIMAL(10,2)) AS avg_price_order,
+             CAST(round(quantile_cont(diff_order_date, 0.5), 1) AS DECIMAL(10,1)) AS median_time_order_completed,
+             {_STATUS_AGGS}
+      FROM star GROUP BY 1, 2, 3),
+tc AS (SELECT source_id, craftsman_id, report_period, v AS top_product_category FROM (
+         SELECT *, row_number() OVER (PARTITION BY source_id, craftsman_id, report_period ORDER BY n DESC, v) AS rn
+         FROM (SELECT source_id, craftsman_id, report_period, product_type AS v, count(*) AS n FROM star
+               GROUP BY 1, 2, 3, 4)) WHERE rn = 1),
+tu AS (SELECT source_id, craftsman_id, report_period, v AS top_customer FROM (
+         SELECT *, row_number() OVER (PARTITION BY source_id, craftsman_id, report_period ORDER BY n DESC, v) AS rn
+         FROM (SELECT source_id, craftsman_id, report_period, customer_id AS v, count(*) AS n FROM star
+               GROUP BY 1, 2, 3, 4)) WHERE rn = 1)
+SELECT * FROM m JOIN tc USING (source_id, craftsman_id, report_period) JOIN tu USING (source_id, craftsman_id, report_period)
+"""
+
 MONTHLY_PLATFORM_REVENUE_SQL = f"""
 WITH {_STAR_CTES},
 r AS ({CUSTOMER_REPORT_SQL.replace('WITH ' + _STAR_CTES + ',', 'WITH')})

@@ -107,6 +107,29 @@ def customer_report(orders: DataFrame, customers: DataFrame | None = None) -> Da
     return _finish(g).select(*REPORT_COLS)
 
 
+CRAFTSMAN_ATTRS = ["craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
+CRAFTSMAN_REPORT_COLS = [
+    "craftsman_id", *CRAFTSMAN_ATTRS, "craftsman_money", "platform_money", "count_order", "avg_price_order",
+    "median_time_order_completed", "top_product_category", "top_customer", *STATUS_COLS, "report_period",
+    "source_id"]
+
+
+def craftsman_report(orders: DataFrame) -> DataFrame:
+    """The monthly report per craftsman: what their orders earned, the platform's share,
+    order count, mean price, median completion days, their most ordered category and
+    most frequent customer (lowest value on ties), and counts by status.
+
+    One row per (source_id, craftsman_id, report_period) of dated orders; craftsman
+    columns are the same on every order of a craftsman and are carried along.
+    """
+    aggs = _measure_aggs(with_top=False) + [
+        F.mode("product_type", deterministic=True).alias("top_product_category"),
+        F.mode("customer_id", deterministic=True).alias("top_customer"),
+        *[F.min(c).alias(c) for c in CRAFTSMAN_ATTRS]]
+    g = _finish(dated(orders).groupBy("source_id", "craftsman_id", "report_period").agg(*aggs))
+    return g.withColumnRenamed("customer_money", "craftsman_money").select(*CRAFTSMAN_REPORT_COLS)
+
+
 def order_measures(orders: DataFrame) -> DataFrame:
     """Spend, commission, order count, mean price and mean customer age per group."""
     g = dated(orders).groupBy(*REPORT_KEY).agg(

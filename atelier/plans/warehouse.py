@@ -175,13 +175,15 @@ def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "do
 def load_fact(wh: Warehouse, staged: DataFrame, run_ts, checked: bool = False) -> dict:
     """Upsert the order fact after the dimensions.
 
-    Checks first that (source_id, order_id) is unique in the batch (unless
-    ``checked``) and that every order finds its customer, craftsman and product
-    by (source_id, external id).
+    Checks first that the batch's keys are unambiguous (unless ``checked`` says
+    the caller ran :func:`batch_checks` on the same feed) and that every order
+    finds its customer, craftsman and product by (source_id, external id).
     """
     if not checked:
-        raise_if_any_of(batch_checks(staged, dims=False))
-    rows = fact_batch(staged)
+        raise_if_any_of(batch_checks(staged))
+    # With every member and order key unambiguous, each staged row is a different
+    # order, so the narrowed rows are unique by key without another pass.
+    rows = fact_rows(staged)
     orphans = all_orphans(rows, wh.table("d_customer"), wh.table("d_craftsman"), wh.table("d_product"))
     raise_if_any(orphans, "orders without a dimension member")
     merged = merge_fact(wh.table("f_order"), rows, run_ts, start=wh.max_id("f_order", "id"))
@@ -190,7 +192,7 @@ def load_fact(wh: Warehouse, staged: DataFrame, run_ts, checked: bool = False) -
     return written
 
 
-def single_load_star(staged: DataFrame, as_of) -> DataFrame:
+def single_load_star(staged: DataFrame, as_of, extra_cols=()) -> DataFrame:
     """The star of one load of ``staged`` into an empty warehouse, without writing it.
 
     When every member key and order key of the feed is unambiguous, each staged
@@ -202,7 +204,7 @@ def single_load_star(staged: DataFrame, as_of) -> DataFrame:
     # A fact joins its members by id, so a row without one of them never reaches the star.
     keyed = staged.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
                           & F.col("craftsman_id").isNotNull() & F.col("product_id").isNotNull())
-    return derive(keyed, as_of).select(*ENRICHED_COLS)
+    return derive(keyed, as_of).select(*ENRICHED_COLS, *extra_cols)
 
 
 __all__ = ["Warehouse", "TABLES", "load_dimensions", "load_fact", "single_load_star", "dimension_batch",
