@@ -192,7 +192,7 @@ def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_spend_quantiles(report.customer_report(_star(spark, root)))
 
 
-# -- reference SQL ------------------------------------------------------------
+# -- DuckDB formulations ------------------------------------------------------
 # Independent DuckDB formulations of the jobs above, over views named after the
 # source tables.  The tests run both and compare the results row for row.
 

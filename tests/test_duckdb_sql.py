@@ -45,12 +45,12 @@ NEEDS_CLEAN_KEYS = {"orders_enriched", "order_measures", "median_completion_days
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name):
+def test_matches_duckdb_sql(spark, name):
     root = data_dir("sf0.01")
     assert_same(getattr(jobs, name)(spark, root), duck_over(root), CASES[name])
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - NEEDS_CLEAN_KEYS))
-def test_matches_reference_sql_on_odd_rows(spark, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, name):
     root = data_dir("odd")
     assert_same(getattr(jobs, name)(spark, root), duck_over(root), CASES[name])
