@@ -563,3 +563,52 @@ def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     feeds.run(feeds.status_counts_stream(feeds.staged_stream(spark, root)), feeds.count_statuses(wh), ckpt,
               output_mode="complete")
     return feeds.status_table(wh)
+
+_REPORT = f"r AS ({CUSTOMER_REPORT_SQL.replace('WITH ' + _STAR_CTES + ',', 'WITH')})"
+
+MART_RECONCILIATION_SQL = f"""
+WITH {_STAR_CTES}, {_REPORT},
+s AS (SELECT source_id, CAST(sum(product_price) AS DECIMAL(25,2)) AS star_money, CAST(count(*) AS BIGINT) AS star_orders
+      FROM star WHERE order_created_date IS NOT NULL GROUP BY 1),
+m AS (SELECT source_id, CAST(sum(customer_money) AS DECIMAL(25,2)) AS mart_money,
+             CAST(sum(count_order) AS BIGINT) AS mart_orders,
+             CAST(count(*) FILTER (WHERE count_order_done + count_order_not_done <> count_order) AS BIGINT)
+               AS bad_status_rows
+      FROM r WHERE customer_name IS NOT NULL AND customer_address IS NOT NULL AND customer_birthday IS NOT NULL
+      GROUP BY 1),
+h AS (SELECT source_id, CAST(sum(customer_money) AS DECIMAL(25,2)) AS held_money,
+             CAST(sum(count_order) AS BIGINT) AS held_orders
+      FROM r WHERE customer_name IS NULL OR customer_address IS NULL OR customer_birthday IS NULL GROUP BY 1)
+SELECT s.source_id, star_money, coalesce(mart_money, 0) AS mart_money, coalesce(held_money, 0) AS held_money,
+       star_orders, coalesce(mart_orders, 0) AS mart_orders, coalesce(held_orders, 0) AS held_orders,
+       coalesce(bad_status_rows, 0) AS bad_status_rows
+FROM s LEFT JOIN m USING (source_id) LEFT JOIN h USING (source_id)
+"""
+
+_REQUIRED_REPORT = ["customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email",
+                    "customer_money", "platform_money", "count_order", "avg_price_order", "top_product_category",
+                    "top_craftsman", "count_order_created", "count_order_in_progress", "count_order_delivery",
+                    "count_order_done", "count_order_not_done", "report_period", "source_id"]
+
+
+def _nulls(table, key, source, cols, period="NULL"):
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, source_id, {key} AS ext_id, {period} AS report_period, '{c}' AS column_name "
+        f"FROM {source} WHERE {c} IS NULL" for c in cols)
+
+
+CHECK_NOT_NULL_SQL = f"""
+WITH {_STAR_CTES}, {_REPORT},
+dc AS (SELECT DISTINCT {_C}, source_id FROM staged),
+dp AS (SELECT DISTINCT {_P}, source_id FROM staged),
+du AS (SELECT DISTINCT {_U}, source_id FROM staged),
+fo AS (SELECT DISTINCT {_O}, product_id, craftsman_id, customer_id, source_id FROM staged)
+{_nulls('d_craftsman', 'craftsman_id', 'dc', ['craftsman_id', 'craftsman_name', 'craftsman_address',
+                                               'craftsman_birthday', 'craftsman_email', 'source_id'])}
+UNION ALL {_nulls('d_product', 'product_id', 'dp', ['product_id', 'product_name', 'product_description',
+                                                     'product_type', 'product_price', 'source_id'])}
+UNION ALL {_nulls('d_customer', 'customer_id', 'du', ['customer_id', 'customer_email', 'source_id'])}
+UNION ALL {_nulls('f_order', 'order_id', 'fo', ['order_id', 'product_id', 'craftsman_id', 'customer_id',
+                                                 'order_status', 'source_id'])}
+UNION ALL {_nulls('customer_report_datamart', 'customer_id', 'r', _REQUIRED_REPORT, 'report_period')}
+"""

@@ -35,13 +35,15 @@ CASES = {
     "report_quarantine": jobs.REPORT_QUARANTINE_SQL,
     "monthly_platform_revenue": jobs.MONTHLY_PLATFORM_REVENUE_SQL,
     "craftsman_report": jobs.CRAFTSMAN_REPORT_SQL,
+    "mart_reconciliation": jobs.MART_RECONCILIATION_SQL,
+    "check_not_null": jobs.CHECK_NOT_NULL_SQL,
 }
 
 # Jobs over the star need a conflict-free feed; the odd tables have conflicting members.
 NEEDS_CLEAN_KEYS = {"orders_enriched", "order_measures", "median_completion_days", "status_counts",
                     "category_counts", "craftsman_counts", "top_category", "top_craftsman", "customer_report",
                     "customer_report_as_written", "report_quarantine", "monthly_platform_revenue",
-                    "craftsman_report"}
+                    "craftsman_report", "mart_reconciliation", "check_not_null"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
