@@ -31,3 +31,10 @@ def day_diff(end, start) -> Column:
 def report_period(created) -> Column:
     """The 'yyyy-MM' month label of a creation date (NULL for a NULL date)."""
     return F.date_format(_col(created), "yyyy-MM")
+
+
+def timestamp_literal(value) -> Column:
+    """A timestamp without time zone, built from its text so no zone conversion applies."""
+    if isinstance(value, _dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atelier.functions.dates import timestamp_literal
 from atelier.operators.keys import assign_ids, max_id
 
 TOUCH_MODES = ("on_change", "always", "never")
@@ -53,7 +54,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys, update_cols, run_ts, *, id
     in_t = F.coalesce(F.col("_t._in_t"), F.lit(False))
     in_b = F.coalesce(F.col("_b._in_b"), F.lit(False))
     changed = _changed([c for c in update_cols])
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = timestamp_literal(run_ts)
     restamp = {"on_change": changed, "always": F.lit(True), "never": F.lit(False)}[touch]
     out = []
     for c in cols:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions import report_period
+from atelier.functions.dates import timestamp_literal
 from atelier.operators import report
 from atelier.operators.upsert import upsert
 from atelier.plans.warehouse import Warehouse
@@ -58,7 +59,7 @@ def facts_of_groups(wh: Warehouse, groups: DataFrame) -> DataFrame:
 
 def delta(star: DataFrame, mark) -> DataFrame:
     """Star rows with any of their four load times strictly after ``mark``."""
-    return star.filter(F.col("max_load_dttm") > F.lit(mark).cast("timestamp_ntz"))
+    return star.filter(F.col("max_load_dttm") > timestamp_literal(mark))
 
 
 def mart_customers(wh: Warehouse) -> DataFrame:
@@ -78,7 +79,7 @@ def changed_orders(wh: Warehouse, mark) -> DataFrame | None:
     """
     if mark == DEFAULT_MARK:
         return None
-    after = F.col("load_dttm") > F.lit(mark).cast("timestamp_ntz")
+    after = F.col("load_dttm") > timestamp_literal(mark)
     fact = wh.table("f_order").select("source_id", "order_id", "customer_id", "craftsman_id", "product_id",
                                       "load_dttm")
     parts = [fact.filter(after).select("source_id", "order_id")]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from atelier.functions.dates import timestamp_literal
 from atelier.operators.checks import IntegrityError, all_orphans, raise_if_any, raise_if_any_of
 from atelier.operators.report import ENRICHED_COLS, derive
 from atelier.operators.upsert import upsert
@@ -239,7 +240,7 @@ def merge_products_as_written(target: DataFrame, batch_members: DataFrame, run_t
                .select(*target.columns))
     fresh = batch_members.join(target.select(*PRODUCT_MATCH), PRODUCT_MATCH, "left_anti")
     inserted = (fresh.select(F.col("product_id").alias("product_ext_id"), "product_name", "product_description",
-                             "product_type", "product_price", F.lit(run_ts).cast("timestamp_ntz").alias("load_dttm"),
+                             "product_type", "product_price", timestamp_literal(run_ts).alias("load_dttm"),
                              "source_id"))
     inserted = assign_ids(inserted, ["source_id", "product_ext_id", *PRODUCT_MATCH, "product_type"],
                           max_id(target, "product_id"), "product_id")
@@ -257,7 +258,7 @@ def merge_fact_as_written(target: DataFrame, staged_rows: DataFrame, run_ts) ->
     """
     from atelier.operators.keys import assign_ids, max_id
 
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = timestamp_literal(run_ts)
     s = staged_rows.select(*[F.col(c).alias(f"s_{c}") for c in staged_rows.columns])
     cond = [target[c] == s[f"s_{c}"] for c in FACT_MATCH]
     pairs = target.join(s, cond, "inner")
