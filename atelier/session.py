@@ -7,12 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution (runtime broadcast of
-# small sides, skew-join splitting, partition coalescing), UTC dates and ANSI
-# arithmetic so that overflowing decimals fail instead of turning NULL.
+# small sides, skew-join splitting, partition coalescing to about 128 MB), UTC
+# dates, ANSI arithmetic so that overflowing decimals fail instead of turning
+# NULL, and RocksDB state for streaming de-duplication, whose state grows with
+# the feed and must not live on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.aggregatePushdown": "true",
