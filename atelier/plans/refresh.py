@@ -12,6 +12,7 @@ simply runs again and converges to the same mart.
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,13 +128,17 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         raise ValueError(f"run_ts {run_ts} is not after the current mark {mark}")
     star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
     groups = changed_groups(star, mark).persist()
+    fresh = None
     try:
         row = groups.agg(F.max("max_load_dttm").alias("m")).first()
         new_mark = row["m"] if row else None
         if new_mark is None:
             return {"mark": mark, "new_mark": None, "changes": None}
         # With an empty log every order is in the delta: rebuild without narrowing the star.
-        fresh = recompute(wh, None if mark == DEFAULT_MARK else groups, as_of)
+        # The recomputed rows feed the mart merge, the hold-back filter and the
+        # quarantine; they are kept (one row per touched group) so the star is
+        # joined and aggregated once.
+        fresh = recompute(wh, None if mark == DEFAULT_MARK else groups, as_of).persist(StorageLevel.MEMORY_AND_DISK)
         writable, held = report.quarantine_split(fresh)
         mart = wh.table(MART)
         merged = upsert(mart, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
@@ -145,6 +150,8 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         return {"mark": mark, "new_mark": new_mark, "changes": written[MART]}
     finally:
         groups.unpersist()
+        if fresh is not None:
+            fresh.unpersist()
 
 
 def _quarantine(wh: Warehouse, as_of, groups: DataFrame, fresh: DataFrame) -> DataFrame:
