@@ -138,7 +138,8 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
         # The recomputed rows feed the mart merge, the hold-back filter and the
         # quarantine; they are kept (one row per touched group) so the star is
         # joined and aggregated once.
-        fresh = recompute(wh, None if mark == DEFAULT_MARK else groups, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = recompute(wh, None if mark == DEFAULT_MARK else groups, as_of)
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         writable, held = report.quarantine_split(fresh)
         mart = wh.table(MART)
         merged = upsert(mart, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
