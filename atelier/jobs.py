@@ -311,6 +311,7 @@ SELECT source_id, order_id, customer_id, customer_name, customer_address, custom
        CAST(order_completion_date - order_created_date AS INTEGER) AS diff_order_date,
        strftime(order_created_date, '%Y-%m') AS report_period
 FROM staged
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND craftsman_id IS NOT NULL AND product_id IS NOT NULL
 """
 _STAR = f"star AS ({ORDERS_ENRICHED_SQL.replace('WITH ' + _STAGED, '')})"
 _STAR_CTES = f"{_STAGED}, {_STAR}"
