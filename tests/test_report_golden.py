@@ -91,3 +91,21 @@ def test_run_ts_not_after_mark_is_rejected(spark):
     except ValueError:
         return
     raise AssertionError("a run_ts equal to the mark must be rejected")
+
+
+def test_refresh_stopped_before_the_mark_converges_on_rerun(spark):
+    wh = Warehouse(spark, scratch_root(spark, "golden-restart"))
+    run_batch(wh, fx.sources(spark, fx.BATCH1_WIDE, fx.BATCH1_SPLIT), RUN1, AS_OF)
+    from atelier.plans.pipeline import load
+    load(wh, fx.sources(spark, fx.BATCH2_WIDE, fx.BATCH1_SPLIT), RUN2)
+    stopped = refreshing.refresh_mart(wh, RUN2, AS_OF)
+    ids_before = {_key(r): r["id"] for r in wh.table("customer_report_datamart").collect()}
+    assert stopped["new_mark"] == RUN2 and refreshing.current_mark(wh) == RUN1
+    again = refreshing.refresh(wh, RUN2, AS_OF)
+    rows = wh.table("customer_report_datamart").collect()
+    assert {_key(r): r["id"] for r in rows} == ids_before
+    assert len(rows) == len({_key(r) for r in rows}) == 5
+    assert {k: v for k, v in ((_key(r), _summary(r)) for r in rows)}[("1", 1, "2023-01")][4] == Decimal("4.0")
+    assert again["new_mark"] == RUN2
+    marks = sorted(r["load_dttm"] for r in wh.table("load_dates_craftsman_report_datamart").collect())
+    assert marks == [RUN1, RUN2]
