@@ -54,6 +54,14 @@ def _runs_of(phrases, notices):
     return runs, known
 
 
+def _key(size, sizes, word):
+    """Hash of a run of ``size`` words; ``word`` gives its i-th word."""
+    key = F.lit(0).cast("long")
+    for k in sizes:
+        key = F.when(size == k, F.xxhash64(*(word(i) for i in range(k)))).otherwise(key)
+    return key
+
+
 def scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
     """Notices found in each text, one row for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -66,30 +74,31 @@ def scan(docs: DataFrame, phrases=PHRASES, notices=NOTICES) -> DataFrame:
     sizes = sorted({r[2] for r in runs})
     # A text's own row: place -1 finds this entry, so texts without any notice stay in the result.
     runs = spark.createDataFrame([*runs, (-1, 0, 0, "")], "notice int, place int, size int, run string")
-    runs = runs.withColumn("key", F.xxhash64("size", "run"))
+    runs = runs.withColumn("key", _key(F.col("size"), sizes, lambda i: F.get(F.split("run", " "), F.lit(i))))
     known = spark.createDataFrame(known, "notice int, label string, exact boolean, n_own int, n_runs int")
 
     # Splitting leaves an empty string before a leading and after a trailing separator.
     words = F.split(F.lower("text"), BETWEEN_WORDS)
-    blank = lambda i: (F.element_at("words", i) == "").cast("int")
+    # Never null: a null check on it would be pushed below and split the text once more.
+    blank = lambda i: F.coalesce((F.element_at("words", i) == "").cast("int"), F.lit(0))
     texts = (docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
              .select("doc_id", F.xxhash64("text").alias("text_key"), words.alias("words"))
              .withColumn("start", blank(1))
              .withColumn("n_words", F.size("words") - F.when(F.size("words") > 1, F.col("start") + blank(-1)).otherwise(F.col("start"))))
-    size = F.element_at(F.array(*map(F.lit, sizes)), (F.col("step") % len(sizes) + 1).cast("int"))
-    at = F.floor(F.col("step") / len(sizes)).cast("int")
     word = lambda i: F.get("words", F.col("start") + F.col("at") + i)
-    run = F.when(F.col("own_size") == 0, F.lit(""))
-    for k in sizes:
-        run = run.when(F.col("own_size") == k, F.concat_ws(" ", *(word(i) for i in range(k))))
+    size = F.lit(sizes[-1])
+    for i, k in enumerate(sizes[:-1]):
+        size = F.when(F.col("step") % len(sizes) == i, F.lit(k)).otherwise(size)
+    own_run = F.concat_ws(" ", *(F.when(F.col("size") > i, word(i)) for i in range(sizes[-1])))
     votes = (texts
              .select("doc_id", "text_key", "n_words", "words", "start",
                      F.explode(F.sequence(F.lit(-1), F.col("n_words") * len(sizes) - 1)).alias("step"))
-             .withColumns({"at": F.when(F.col("step") < 0, -1).otherwise(at),
+             .withColumns({"at": F.when(F.col("step") < 0, -1).otherwise(F.expr(f"int(step div {len(sizes)})")),
                            "own_size": F.when(F.col("step") < 0, 0).otherwise(size)})
              .filter(F.col("at") + F.col("own_size") <= F.col("n_words"))
-             .withColumn("own_run", run)
-             .join(F.broadcast(runs), (F.xxhash64("own_size", "own_run") == F.col("key")) & (F.col("own_run") == F.col("run")))
+             .join(F.broadcast(runs), _key(F.col("own_size"), sizes, word) == F.col("key"))
+             # Equal hashes are checked on the words themselves, for the few runs that have one.
+             .filter((F.col("size") == 0) | (own_run == F.col("run")))
              .groupBy("doc_id", "text_key", "n_words", "notice", (F.col("at") - F.col("place")).alias("diagonal"))
              .agg(F.count("*").alias("votes"), F.min("at").alias("first"),
                   F.max(F.col("at") + F.col("size") - 1).alias("last")))
