@@ -2,12 +2,24 @@
 
 import pyarrow as pa
 
+from atelier.session import scratch_root
+
 
 def read_table(spark, root: str, name: str):
     """The Parquet table ``name`` below ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def stored(df, purpose: str):
+    """``df`` written once to the shared scratch folder and read back.
+
+    Later jobs start from the files, also after losing executors, and the planner knows their size.
+    """
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spans_by_size(sizes, most: int):
     """Consecutive ``(start, end)`` row ranges whose sizes add up to at most ``most``.
 
