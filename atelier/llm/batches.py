@@ -1,6 +1,7 @@
 """Helpers for operators that work on Arrow batches inside Spark tasks."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from atelier.session import scratch_root
 
@@ -20,6 +21,14 @@ def stored(df, purpose: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(df, most: int = 1_000_000):
+    """``df``, a stored table of a few numbers a row, marked for broadcast if it has at most ``most`` rows.
+
+    Beyond that Spark joins it by shuffling, with the same result.
+    """
+    return F.broadcast(df) if df.count() <= most else df
+
+
 def spans_by_size(sizes, most: int):
     """Consecutive ``(start, end)`` row ranges whose sizes add up to at most ``most``.
 
