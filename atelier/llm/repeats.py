@@ -160,17 +160,18 @@ def earlier_matches(passages: list[bytes], ranks: np.ndarray) -> np.ndarray:
     n = int(sizes.sum())
 
     def order(keys):
-        by = np.argsort(keys, kind="stable")
-        ranked = np.empty(len(keys), dtype=np.int64)
-        ranked[by] = np.cumsum(np.concatenate([[0], keys[by][1:] != keys[by][:-1]]))
+        by = np.argsort(keys)
+        keys, ranked = keys[by], np.empty(len(keys), dtype=np.int64)
+        ranked[by] = np.cumsum(np.concatenate([[False], keys[1:] != keys[:-1]]))
         return ranked
 
     suffix = order(_words(data))                         # by 8 bytes, then by twice as many each time
     for step in (8, 16, LENGTH - 32):
         suffix = order(suffix[:-step] * len(data) + suffix[step:])
     starts = np.flatnonzero(np.repeat(np.cumsum(sizes), sizes) - np.arange(n) >= LENGTH)
-    owner = np.repeat(ranks, sizes)[starts]
-    by = np.lexsort((owner, suffix[starts]))
+    documents, place = np.unique(ranks, return_inverse=True)
+    owner = np.repeat(place, sizes)[starts]
+    by = np.argsort(suffix[starts] * len(documents) + owner)
     same, owner = suffix[starts][by], owner[by]
     new = np.concatenate([[True], same[1:] != same[:-1]])[:len(same)]
     matched = np.zeros(n, dtype=bool)
