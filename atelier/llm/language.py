@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from atelier.llm.batches import read_table, spans_by_size
 
-DIMENSIONS = 512
+DIMENSIONS = 256
 SYMBOLS = 40          # blank, a-z, and 13 classes into which all other letters are hashed
 SLICE_CHARS = 1_000_000
 UNDETERMINED = "und"
