@@ -53,7 +53,7 @@ def null_violations(df: DataFrame, table_name: str, required, id_cols) -> DataFr
 
 def orphans(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, dimension: str) -> DataFrame:
     """Facts whose (source_id, ``fact_key``) has no dimension member (source_id, ``dim_key``)."""
-    keys = dim.select("source_id", F.col(dim_key).alias(fact_key)).distinct()
+    keys = dim.select("source_id", F.col(dim_key).alias(fact_key))
     return (fact.join(keys, ["source_id", fact_key], "left_anti")
             .select("source_id", "order_id", F.lit(dimension).alias("dimension"),
                     F.col(fact_key).alias("ext_id")))
@@ -74,7 +74,7 @@ def blocked_deletes(candidates: DataFrame, fact: DataFrame, cand_key: str, fact_
     ``candidates`` holds (source_id, ``cand_key``).  Facts are first narrowed to the
     candidates by a semi join and only then counted, so the count covers few rows.
     """
-    cand = candidates.select("source_id", F.col(cand_key).alias(fact_key)).distinct()
+    cand = candidates.select("source_id", F.col(cand_key).alias(fact_key))
     refs = (fact.select("source_id", fact_key).join(cand, ["source_id", fact_key], "left_semi")
             .groupBy("source_id", fact_key).count())
     return refs.select("source_id", F.col(fact_key).alias(cand_key), F.col("count").alias("referencing_orders"))

@@ -35,7 +35,11 @@ def load(wh: Warehouse, sources: SourceTables, run_ts, profile: str = "documente
 
 
 def run_batch(wh: Warehouse, sources: SourceTables, run_ts, as_of) -> dict:
-    """Load one snapshot of the sources and refresh the mart; returns what was written."""
+    """Load one snapshot of the sources and refresh the mart; returns what was written.
+
+    A ``run_ts`` not after the mart's mark is rejected first: its rows could never be refreshed.
+    """
+    refreshing.require_after(refreshing.current_mark(wh), run_ts)
     written = load(wh, sources, run_ts)
     result = refreshing.refresh(wh, run_ts, as_of)
     return {"loaded": written, **result}

@@ -35,6 +35,14 @@ def current_mark(wh: Warehouse) -> dt.datetime:
     return row["m"] if row and row["m"] is not None else DEFAULT_MARK
 
 
+def require_after(mark: dt.datetime, run_ts) -> dt.datetime:
+    """``run_ts`` as a timestamp; raises ``ValueError`` unless it is later than ``mark``."""
+    run_ts = dt.datetime.fromisoformat(str(run_ts))
+    if run_ts <= mark:
+        raise ValueError(f"run_ts {run_ts} is not after the current mark {mark}")
+    return run_ts
+
+
 def warehouse_star(wh: Warehouse, as_of, customer_attrs: bool = False, fact: DataFrame | None = None) -> DataFrame:
     """The star of the warehouse; ``fact`` replaces the fact table, e.g. by a subset of it."""
     return report.star(wh.table("f_order") if fact is None else fact, wh.table("d_customer"),
@@ -123,9 +131,7 @@ def refresh(wh: Warehouse, run_ts, as_of) -> dict:
 def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     """The mart and quarantine part of :func:`refresh`, committed together; the mark is not appended."""
     mark = current_mark(wh)
-    run_ts = dt.datetime.fromisoformat(str(run_ts))
-    if run_ts <= mark:
-        raise ValueError(f"run_ts {run_ts} is not after the current mark {mark}")
+    run_ts = require_after(mark, run_ts)
     star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
     groups = changed_groups(star, mark).persist()
     fresh = None
