@@ -35,7 +35,7 @@ def _symbol_of() -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _trigram_vectors() -> np.ndarray:
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32),
+    letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.int8),
                                               size=(SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     bound = first[:, None, None] * second[None, :, None] * letters[None, None]
@@ -69,7 +69,7 @@ def _text_vectors(texts) -> np.ndarray:
     counts = np.diff(np.append(new, len(keys))).astype(np.float32)
     owner, grams = np.divmod(keys[new], len(table))
     for text, start, end in zip(*_runs(owner), strict=True):
-        out[text] = counts[start:end] @ table[grams[start:end]]
+        out[text] = counts[start:end] @ table[grams[start:end]].astype(np.float32)
     return out
 
 
@@ -97,7 +97,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
                     sums[name] = sums.get(name, 0) + np.bincount(grams[own], minlength=len(table))
         for name, counts in sums.items():
             used = np.flatnonzero(counts)
-            vector = counts[used].astype(np.float64) @ table[used]
+            vector = counts[used].astype(np.float32) @ table[used].astype(np.float32)
             yield pd.DataFrame({"lang": name, "place": np.arange(DIMENSIONS), "value": vector})
 
     rows = (labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))

@@ -25,8 +25,8 @@ LENGTH = 50
 ANCHOR = 24
 REACH = LENGTH - ANCHOR + 1      # anchors among which the smallest is chosen
 SLICE_BYTES = 1_000_000
-HELD = 2_000_000                 # anchors that a task gathers before it hands them on
-SORTED_BYTES = 4_000_000         # text that is sorted at once
+HELD = 1_000_000                 # anchors that a task gathers before it hands them on
+SORTED_BYTES = 2_000_000         # text that is sorted at once
 LAST = 2 ** 63 - 1
 _TOP = np.uint64(2 ** 64 - 1)
 
@@ -263,7 +263,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = stored(docs.select("doc_id", "rank", "text_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), "texts")
     firsts = stored(texts.groupBy("text_id").agg(F.min("rank").alias("rank")), "first-texts")
 
-    buckets = 1 + (texts.agg(F.sum("n_bytes")).first()[0] or 0) // 30_000_000
+    buckets = 1 + (texts.agg(F.sum("n_bytes")).first()[0] or 0) // 20_000_000
     shared = stored(docs.filter(F.octet_length("text") >= LENGTH).select("text_id", "text").mapInArrow(_pack_anchors(buckets), "bucket int, hashes binary, texts binary")
                     .groupBy("bucket").applyInArrow(_shared, "text_id long, block long, hashes binary"), "shared")
     known = stored(shared.select("text_id").distinct().join(firsts, "text_id"), "sharing-texts")
