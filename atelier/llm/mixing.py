@@ -10,6 +10,7 @@ leaf's cut, so the texts stay where they are.
 """
 
 from functools import reduce
+from math import isqrt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from atelier.llm.batches import read_table, stored
 
 BYTES_PER_TOKEN = 4
-ROWS_PER_RANGE = 200_000
 
 
 def budgets(leaves: DataFrame, levels: list[str], share: float, epochs: int, weights: dict[tuple, float] | None = None,
@@ -71,7 +71,8 @@ def mix(docs: DataFrame, levels: dict[str, object], share: float = 0.8, epochs:
     place = lambda key: F.xxhash64(F.lit(seed), "whole", "doc_id", key)
 
     # The cut of each leaf's last epoch: first the range of hashes in which its budget ends, then the row.
-    ranges = max(1, light.count() // ROWS_PER_RANGE)
+    # With as many ranges as rows in a range, both searches stay small, also for a leaf with most of the rows.
+    ranges = max(1, isqrt(light.count()))
     ordered = (light.alias("d").join(leaves.alias("l"), same("d", "l")).select("d.*", "whole", "rest")
                .withColumn("place", place("_text")).withColumn("range", F.floor(F.col("place") / (2.0 ** 64 / ranges))))
     leaf = Window.partitionBy(*names)
