@@ -5,12 +5,24 @@ from pyspark.sql import functions as F
 
 from atelier.session import scratch_root
 
+BATCH_BYTES = 4_000_000
+
 
 def read_table(spark, root: str, name: str):
     """The Parquet table ``name`` below ``root``."""
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def in_small_batches(df):
+    """``df``, after telling its session to hand rows to Python in batches of at most ``BATCH_BYTES``.
+
+    The default counts rows, so long texts fill much memory on both sides. The setting stays with the session;
+    it changes no result.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df
+
+
 def stored(df, purpose: str):
     """``df`` written once to the shared scratch folder and read back.
 

@@ -13,11 +13,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.batches import read_table, spans_by_size
+from atelier.llm.batches import in_small_batches, read_table, spans_by_size
 
 DIMENSIONS = 256
 SYMBOLS = 40          # blank, a-z, and 13 classes into which all other letters are hashed
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 UNDETERMINED = "und"
 
 
@@ -96,11 +96,11 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
                     own = (langs[start:end] == name)[owner]
                     sums[name] = sums.get(name, 0) + np.bincount(grams[own], minlength=len(table))
         for name, counts in sums.items():
-            used = np.flatnonzero(counts)
-            vector = counts[used].astype(np.float32) @ table[used].astype(np.float32)
+            by_letter = zip(counts.reshape(SYMBOLS, -1), table.reshape(SYMBOLS, -1, DIMENSIONS), strict=True)
+            vector = sum(own.astype(np.float32) @ vectors.astype(np.float32) for own, vectors in by_letter)
             yield pd.DataFrame({"lang": name, "place": np.arange(DIMENSIONS), "value": vector})
 
-    rows = (labelled.select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
+    rows = (in_small_batches(labelled).select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
             .dropna().mapInPandas(bundles, "lang string, place int, value double")
             .groupBy("lang", "place").agg(F.sum("value").alias("value"))
             .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "value"))).alias("vector"))
@@ -131,7 +131,7 @@ def predict(docs: DataFrame, prototypes: dict[str, list[float]], text: str = "te
                 score[start:end] = np.where(norms > 0, np.clip(cosines.max(axis=1), 0, 1), 0)
         return pd.DataFrame({"lang_pred": names[best], "score": score})
 
-    return (docs.withColumn("_guess", guess(F.col(text).cast("string")))
+    return (in_small_batches(docs).withColumn("_guess", guess(F.col(text).cast("string")))
             .withColumns({"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")})
             .drop("_guess"))
 

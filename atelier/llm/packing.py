@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atelier.llm.batches import read_table, record_batch, stored
+from atelier.llm.batches import in_small_batches, read_table, record_batch, stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -61,7 +61,7 @@ def pieces(docs: DataFrame, tokenizers: str, most: int = SEQUENCE_TOKENS) -> Dat
                         out[name].append(value)
             yield record_batch(out, _PIECES)
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm import tagger
-from atelier.llm.batches import read_table, record_batch
+from atelier.llm.batches import in_small_batches, read_table, record_batch
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 48, 24
@@ -117,7 +117,7 @@ def train(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str = "text", spa
                     out["y"].append(_cut(truth, start, 0))
             yield record_batch(out, schema)
 
-    rows = (docs.select(F.col(text).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
+    rows = (in_small_batches(docs).select(F.col(text).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
             .mapInArrow(label, "x array<long>, y array<long>").limit(most).collect())
     x, y = (np.array([r[c] for r in rows], dtype=np.int64).reshape(-1, WINDOW) for c in ("x", "y"))
     return tagger.fit(x, y, 2 * len(KINDS) + 1)
@@ -156,6 +156,18 @@ def _plausible(text: str, span) -> bool:
     return len(_NOT_DIGIT.sub("", part)) >= LEAST_DIGITS[KINDS[kind]] and (kind or "@" in part[1:-1])
 
 
+def _spans(weights, texts: list[str]) -> list[list[dict]]:
+    """All spans of each text: those of the rules, and the tagger's where they touch none of these."""
+    rows = []
+    for value, guesses in zip(texts, _tagged(weights, texts), strict=True):
+        known = rule_spans(value)
+        more = [g for g in guesses if _plausible(value, g) and not any(g[0] < e and s < g[1] for s, e, _ in known)]
+        rows.append([{"kind": KINDS[k], "start": s, "end": e, "by_rule": ruled}
+                     for s, e, k, ruled in sorted([(*x, True) for x in known] + [(*x, False) for x in more],
+                                                  key=lambda x: (x[0], x[2]))])
+    return rows
+
+
 def with_spans(docs: DataFrame, weights, text: str = "text") -> DataFrame:
     """``docs`` with ``spans``: an array of (kind, start, end, by_rule), in characters, end exclusive.
 
@@ -166,38 +178,27 @@ def with_spans(docs: DataFrame, weights, text: str = "text") -> DataFrame:
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int, by_rule: boolean>>")
     def find(column: pa.Array) -> pa.Array:
-        texts = [t or "" for t in column.to_pylist()]
-        rows = []
-        for value, guesses in zip(texts, _tagged(weights, texts), strict=True):
-            known = rule_spans(value)
-            more = [g for g in guesses if _plausible(value, g) and not any(g[0] < e and s < g[1] for s, e, _ in known)]
-            rows.append([{"kind": KINDS[k], "start": s, "end": e, "by_rule": ruled}
-                         for s, e, k, ruled in sorted([(*x, True) for x in known] + [(*x, False) for x in more],
-                                                      key=lambda x: (x[0], x[2]))])
-        return pa.array(rows, type=kind)
+        return pa.array(_spans(weights, [t or "" for t in column.to_pylist()]), type=kind)
 
-    return docs.withColumn("spans", find(F.col(text).cast("string")))
+    return in_small_batches(docs).withColumn("spans", find(F.col(text).cast("string")))
 
 
 def redact(docs: DataFrame, weights, text: str = "text") -> DataFrame:
     """``docs`` with every found span of ``text`` replaced by its kind in angle brackets; null stays null."""
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for value, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+    def replace(column: pa.Array) -> pa.Array:
+        texts = column.to_pylist()
+        for i, found in enumerate(_spans(weights, [t or "" for t in texts])):
             if found:
                 parts, at = [], 0
                 for s in found:
                     if s["start"] >= at:
-                        parts += [value[at:s["start"]], f"<{s['kind'].upper()}>"]
+                        parts += [texts[i][at:s["start"]], f"<{s['kind'].upper()}>"]
                     at = max(at, s["end"])
-                value = "".join([*parts, value[at:]])
-            out.append(value)
-        return pa.array(out, type=pa.string())
+                texts[i] = "".join([*parts, texts[i][at:]])
+        return pa.array(texts, type=pa.string())
 
-    marked = with_spans(docs.withColumn("_text", F.col(text).cast("string")).withColumnRenamed("spans", "_spans"), weights, "_text")
-    marked = marked.withColumn(text, replace("_text", "spans")).drop("_text", "spans")
-    return marked.withColumnRenamed("_spans", "spans").select(*docs.columns)
+    return in_small_batches(docs).withColumn(text, replace(F.col(text).cast("string")))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

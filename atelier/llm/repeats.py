@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.batches import read_table, record_batch, sized, spans_by_size, stored
+from atelier.llm.batches import in_small_batches, read_table, record_batch, sized, spans_by_size, stored
 from atelier.llm.shingles import mixed
 
 LENGTH = 50
@@ -258,7 +258,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     something but not all was removed (else null). Texts are UTF-8 bytes, null ones empty. Documents with
     equal ids remove nothing from each other; null ids come after all others.
     """
-    docs = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
+    docs = (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
             .withColumns({"text_id": F.xxhash64("text"), "rank": F.coalesce("doc_id", F.lit(LAST))}))
     texts = stored(docs.select("doc_id", "rank", "text_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), "texts")
     firsts = stored(texts.groupBy("text_id").agg(F.min("rank").alias("rank")), "first-texts")

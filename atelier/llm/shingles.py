@@ -6,7 +6,7 @@ import numpy as np
 
 from atelier.llm.batches import spans_by_size
 
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 _BLANKS = [9, 10, 11, 12, 13, 32]
 
 
