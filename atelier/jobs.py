@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from atelier.operators import keys, report
 from atelier.operators import profile as profiling
 from atelier.operators import sketches
+from atelier.session import stored
 from atelier.sources import conform
 from atelier.sources.tables import read_sources, schema_check
 
@@ -76,8 +77,8 @@ def product_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def staging_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Source orders dropped at staging for a missing join partner, with the reason."""
-    return conform.staging_rejects(read_sources(spark, root))
+    """Source orders dropped at staging for a missing join partner, with the reason, as a written table."""
+    return stored(conform.staging_rejects(read_sources(spark, root)), "staging-rejects")
 
 
 def source_repeated_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -165,9 +166,9 @@ def customer_report_as_written(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Report groups and undated orders the mart refresh holds back."""
+    """Report groups and undated orders the mart refresh holds back, as a written table."""
     star = _star(spark, root)
-    return report.quarantine_rows(report.customer_report(star), star)
+    return stored(report.quarantine_rows(report.customer_report(star), star), "report-quarantine")
 
 
 def monthly_platform_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -487,8 +488,7 @@ def dimension_load(spark: SparkSession, root: str) -> DataFrame:
     from atelier.schemas import DIMENSIONS
     from atelier.session import scratch_root
     wh = Warehouse(spark, scratch_root(spark, "warehouse"))
-    with stage_once(read_sources(spark, root)) as staged:
-        load_dimensions(wh, staged, dt.datetime(2025, 1, 1, 12, 0, 0))
+    load_dimensions(wh, stage_once(read_sources(spark, root)), dt.datetime(2025, 1, 1, 12, 0, 0))
     parts = []
     for dim, (table, id_col, _, _) in DIMENSIONS.items():
         ext = id_col.replace("_id", "_ext_id")

@@ -5,39 +5,41 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-class IntegrityError(ValueError):
-    """A load or refresh found rows that break a key, reference or required-column rule."""
+from atelier.session import scratch_root
 
 
-def key_variants(df: DataFrame, keys, value_cols) -> DataFrame:
-    """Keys carrying two or more distinct rows of ``value_cols`` (NULLs equal, text exact).
+class IntegrityError(ValueError):
+    """A load or refresh found rows that break a key, reference or required-column rule.
 
-    Returns ``keys`` + ``variants``.  An exact repeat is not a variant.
+    ``path`` is the Parquet table (check, row as JSON) that holds all of them.
     """
-    return (df.select(*keys, *value_cols).distinct().groupBy(*keys).count()
-            .filter(F.col("count") >= 2).withColumnRenamed("count", "variants"))
+
+    def __init__(self, message: str, path: str):
+        super().__init__(message)
+        self.path = path
 
 
-def raise_if_any(df: DataFrame, message: str, sample: int = 5) -> None:
-    """Raise :class:`IntegrityError` naming a few offending rows, if ``df`` has any."""
-    rows = df.limit(sample).collect()
-    if rows:
-        raise IntegrityError(f"{message}: {[r.asDict() for r in rows]}")
+def raise_if_any(df: DataFrame, message: str) -> None:
+    """Raise :class:`IntegrityError` if ``df`` has any rows; see :func:`raise_if_any_of`."""
+    raise_if_any_of([(df, message)])
 
 
-def raise_if_any_of(checks, sample: int = 5) -> None:
-    """Run several checks as one Spark job; raise naming the offending rows of each.
+def raise_if_any_of(checks) -> None:
+    """Run several checks as one Spark job; raise if any finds rows.
 
     ``checks`` is a list of (DataFrame, message).  The checks are unioned, so
-    inputs they share are computed once.
+    inputs they share are computed once.  All offending rows are written to a
+    table in the shared scratch space; the error names it and shows a few.
     """
-    tagged = [df.select(F.lit(i).alias("_check"), F.to_json(F.struct(*df.columns)).alias("_row"))
-              for i, (df, _) in enumerate(checks)]
-    rows = reduce(DataFrame.unionByName, tagged).limit(sample).collect()
-    if rows:
-        found = "; ".join(f"{checks[r['_check']][1]}: {r['_row']}" for r in rows)
-        raise IntegrityError(found)
+    found = reduce(DataFrame.unionByName, [
+        df.select(F.lit(message).alias("check"), F.to_json(F.struct(*df.columns)).alias("row")) for df, message in checks])
+    if found.isEmpty():
+        return
+    spark = found.sparkSession
+    path = scratch_root(spark, "offending-rows")
+    found.write.parquet(path)
+    examples = "; ".join(f"{r['check']}: {r['row']}" for r in spark.read.parquet(path).limit(5).collect())
+    raise IntegrityError(f"{examples} (all rows: {path})", path)
 
 
 def null_violations(df: DataFrame, table_name: str, required, id_cols) -> DataFrame:

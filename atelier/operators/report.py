@@ -3,8 +3,9 @@
 The report has one row per (source_id, customer_id, report_period): spend,
 platform commission, order count, mean order price, median completion days, the
 favourite category and craftsman, and order counts by status.  It is a single
-``groupBy().agg()``; median and mode aggregate partially into value->count maps,
-so even a customer holding a third of all orders never reaches one task whole.
+``groupBy().agg()`` joined to the favourite craftsmen.  Median and favourite category
+aggregate partially into value->count maps, which stay small because days and
+categories are few; ids are counted as rows, so no map grows with a hot customer.
 """
 
 from pyspark.sql import DataFrame
@@ -60,23 +61,27 @@ ENRICHED_COLS = ["source_id", "order_id", "customer_id", *CUSTOMER_ATTRS, "craft
                  "order_status", "customer_age", "diff_order_date", "report_period"]
 
 
-def _measure_aggs(with_top: bool = True, with_age: bool = False):
-    aggs = [
-        F.sum("product_price").alias("_total"),
-        F.count(F.lit(1)).alias("count_order"),
+def _measure_aggs(copies=1):
+    """The measures of a group; each row counts ``copies`` times, the same number throughout a group."""
+    copies = F.lit(copies)
+
+    def times(condition):
+        return F.sum(F.when(condition, copies).otherwise(0))
+
+    return [
+        F.sum(F.col("product_price") * copies).alias("_total"),
+        F.sum(copies).alias("count_order"),
         F.median("diff_order_date").alias("_median"),
-        F.count_if(is_created()).alias("count_order_created"),
-        F.count_if(is_in_progress()).alias("count_order_in_progress"),
-        F.count_if(is_delivery()).alias("count_order_delivery"),
-        F.count_if(is_done()).alias("count_order_done"),
-        F.count_if(is_not_done()).alias("count_order_not_done"),
+        times(is_created()).alias("count_order_created"),
+        times(is_in_progress()).alias("count_order_in_progress"),
+        times(is_delivery()).alias("count_order_delivery"),
+        times(is_done()).alias("count_order_done"),
+        times(is_not_done()).alias("count_order_not_done"),
     ]
-    if with_top:
-        aggs += [F.mode("product_type", deterministic=True).alias("top_product_category"),
-                 F.mode("craftsman_id", deterministic=True).alias("top_craftsman")]
-    if with_age:
-        aggs.append(F.avg("customer_age").alias("avg_age_customer"))
-    return aggs
+
+
+def _top_category():
+    return F.mode("product_type", deterministic=True).alias("top_product_category")
 
 
 def _finish(g: DataFrame) -> DataFrame:
@@ -98,10 +103,10 @@ def customer_report(orders: DataFrame, customers: DataFrame | None = None) -> Da
     attributes) joined after aggregating, or, when it is None, from the order rows
     themselves, where they are the same on every row of a customer.
     """
-    aggs = _measure_aggs()
+    aggs = [*_measure_aggs(), _top_category()]
     if customers is None:
         aggs += [F.min(c).alias(c) for c in CUSTOMER_ATTRS]
-    g = dated(orders).groupBy(*REPORT_KEY).agg(*aggs)
+    g = dated(orders).groupBy(*REPORT_KEY).agg(*aggs).join(top_craftsman(orders), REPORT_KEY)
     if customers is not None:
         g = g.join(customers.select("source_id", "customer_id", *CUSTOMER_ATTRS), ["source_id", "customer_id"])
     return _finish(g).select(*REPORT_COLS)
@@ -122,11 +127,10 @@ def craftsman_report(orders: DataFrame) -> DataFrame:
     One row per (source_id, craftsman_id, report_period) of dated orders; craftsman
     columns are the same on every order of a craftsman and are carried along.
     """
-    aggs = _measure_aggs(with_top=False) + [
-        F.mode("product_type", deterministic=True).alias("top_product_category"),
-        F.mode("customer_id", deterministic=True).alias("top_customer"),
-        *[F.min(c).alias(c) for c in CRAFTSMAN_ATTRS]]
-    g = _finish(dated(orders).groupBy("source_id", "craftsman_id", "report_period").agg(*aggs))
+    key = ["source_id", "craftsman_id", "report_period"]
+    aggs = [*_measure_aggs(), _top_category(), *[F.min(c).alias(c) for c in CRAFTSMAN_ATTRS]]
+    top = most_frequent(dated(orders), key, "customer_id", "top_customer", "customer_orders")
+    g = _finish(dated(orders).groupBy(*key).agg(*aggs).join(top, key))
     return g.withColumnRenamed("customer_money", "craftsman_money").select(*CRAFTSMAN_REPORT_COLS)
 
 
@@ -178,9 +182,9 @@ def top_craftsman(orders: DataFrame) -> DataFrame:
     return most_frequent(dated(orders), REPORT_KEY, "craftsman_id", "top_craftsman", "craftsman_orders")
 
 
-def category_counts(orders: DataFrame) -> DataFrame:
-    """Orders per (craftsman_id, product_type), pooling sources, months and customers."""
-    return orders.groupBy("craftsman_id", "product_type").agg(F.count(F.lit(1)).alias("count_product"))
+def category_counts(orders: DataFrame, copies=1) -> DataFrame:
+    """Orders per (craftsman_id, product_type), pooling sources, months and customers; each counts ``copies`` times."""
+    return orders.groupBy("craftsman_id", "product_type").agg(F.sum(F.lit(copies)).alias("count_product"))
 
 
 def craftsman_counts(orders: DataFrame) -> DataFrame:
@@ -199,7 +203,7 @@ def keep_top_with_ties(df: DataFrame, partition_cols, by: str) -> DataFrame:
     return df.join(best, list(partition_cols)).filter(F.col(by) == F.col("_best")).drop("_best")
 
 
-def customer_report_as_written(orders: DataFrame, counts_from: DataFrame | None = None) -> DataFrame:
+def customer_report_as_written(orders: DataFrame, counts_from: DataFrame | None = None, copies=1) -> DataFrame:
     """The report as the original refresh computes it into an empty mart.
 
     Groups by customer columns and craftsman as well as by month, pairs every group
@@ -207,11 +211,13 @@ def customer_report_as_written(orders: DataFrame, counts_from: DataFrame | None
     keeps, per customer_id across sources and months, the pairs with the highest
     count.  Orders without a creation date stay, with a NULL month.
     ``counts_from`` gives the rows the category counts are taken from (default
-    ``orders``).
+    ``orders``); each row counts ``copies`` times, the same number for all rows of a
+    customer.  Only a craftsman's highest counts can win, so only these are paired.
     """
     grain = ["source_id", "customer_id", *CUSTOMER_ATTRS, "craftsman_id", "report_period"]
-    groups = _finish(orders.groupBy(*grain).agg(*_measure_aggs(with_top=False)))
-    counts = category_counts(counts_from if counts_from is not None else orders)
+    groups = _finish(orders.groupBy(*grain).agg(*_measure_aggs(copies)))
+    counts = keep_top_with_ties(category_counts(counts_from if counts_from is not None else orders, copies),
+                                ["craftsman_id"], "count_product")
     pairs = groups.join(counts, "craftsman_id")
     kept = keep_top_with_ties(pairs, ["customer_id"], "count_product")
     return kept.select(*[F.col("product_type").alias(c) if c == "top_product_category"

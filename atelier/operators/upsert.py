@@ -3,8 +3,8 @@
 The merge is one full outer equi-join with a presence flag on each side and one
 ``when`` per column, so the choice between the old and new value never depends
 on whether a value is NULL (``coalesce`` would block an update to NULL).  Target
-rows missing from the batch are kept.  New rows get ids after the target's
-largest id.  The result carries an ``_action`` column:
+rows missing from the batch are kept.  New rows are numbered in the same pass,
+after the target's largest id; these ids are unique and have gaps.  The result carries an ``_action`` column:
 
     insert     the key is new
     update     a matched row whose values or load time change
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions.dates import timestamp_literal
-from atelier.operators.keys import assign_ids, max_id
+from atelier.operators.keys import max_id
 
 TOUCH_MODES = ("on_change", "always", "never")
 
@@ -70,8 +70,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys, update_cols, run_ts, *, id
         out.append(expr.alias(c))
     action = (F.when(in_t & in_b, F.when(changed | restamp, "update").otherwise("same"))
               .when(in_b, "insert").otherwise("kept"))
-    merged = j.select(*out, action.alias("_action"))
     start = max_id(target, id_col) if start is None else start
-    old = merged.filter(F.col("_action") != "insert")
-    new = assign_ids(merged.filter(F.col("_action") == "insert").drop(id_col), keys, start, id_col)
-    return old.unionByName(new.select(*cols, "_action"))
+    new_id = F.lit(int(start)) + 1 + F.monotonically_increasing_id()
+    out[cols.index(id_col)] = F.when(in_t, F.col(f"_t.{id_col}")).otherwise(new_id).alias(id_col)
+    return j.select(*out, action.alias("_action"))

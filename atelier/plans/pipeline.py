@@ -1,25 +1,18 @@
 """Sources to mart as one batch job, and replays of several batches in order."""
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from atelier.plans import refresh as refreshing
 from atelier.operators.checks import raise_if_any_of
 from atelier.plans.warehouse import Warehouse, batch_checks, load_dimensions, load_fact
+from atelier.session import stored
 from atelier.sources.conform import stage
 from atelier.sources.tables import SourceTables
 
 
-@contextmanager
-def stage_once(sources: SourceTables):
-    """The staged feed, kept for the duration of the block so all loads share one staging pass."""
-    staged = stage(sources).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield staged
-    finally:
-        staged.unpersist()
+def stage_once(sources: SourceTables) -> DataFrame:
+    """The staged feed, written to the shared scratch space so that all loads share one staging pass."""
+    return stored(stage(sources), "staged")
 
 
 def load(wh: Warehouse, sources: SourceTables, run_ts, profile: str = "documented") -> dict:
@@ -27,11 +20,11 @@ def load(wh: Warehouse, sources: SourceTables, run_ts, profile: str = "documente
 
     The four key checks run together, in one job, before anything is written.
     """
-    with stage_once(sources) as staged:
-        raise_if_any_of(batch_checks(staged))
-        written = load_dimensions(wh, staged, run_ts, profile, checked=True)
-        written.update(load_fact(wh, staged, run_ts, checked=True))
-        return written
+    staged = stage_once(sources)
+    raise_if_any_of(batch_checks(staged))
+    written = load_dimensions(wh, staged, run_ts, profile, checked=True)
+    written.update(load_fact(wh, staged, run_ts, checked=True))
+    return written
 
 
 def run_batch(wh: Warehouse, sources: SourceTables, run_ts, as_of) -> dict:

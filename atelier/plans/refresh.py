@@ -12,7 +12,6 @@ simply runs again and converges to the same mart.
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from atelier.operators import report
 from atelier.operators.upsert import upsert
 from atelier.plans.warehouse import Warehouse
 from atelier.schemas import REPORT_COLS, REPORT_KEY
+from atelier.session import stored
 
 DEFAULT_MARK = dt.datetime(1900, 1, 1)
 MART = "customer_report_datamart"
@@ -133,32 +133,23 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     mark = current_mark(wh)
     run_ts = require_after(mark, run_ts)
     star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
-    groups = changed_groups(star, mark).persist()
-    fresh = None
-    try:
-        row = groups.agg(F.max("max_load_dttm").alias("m")).first()
-        new_mark = row["m"] if row else None
-        if new_mark is None:
-            return {"mark": mark, "new_mark": None, "changes": None}
-        # With an empty log every order is in the delta: rebuild without narrowing the star.
-        # The recomputed rows feed the mart merge, the hold-back filter and the
-        # quarantine; they are kept (one row per touched group) so the star is
-        # joined and aggregated once.
-        fresh = recompute(wh, None if mark == DEFAULT_MARK else groups, as_of)
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        writable, held = report.quarantine_split(fresh)
-        mart = wh.table(MART)
-        merged = upsert(mart, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
-                        id_col="id", touch="always", start=wh.max_id(MART, "id"))
-        merged = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-        quarantine = _quarantine(wh, as_of, groups, fresh)
-        written = {MART: wh.store.write(MART, merged), QUARANTINE: wh.store.write(QUARANTINE, quarantine)}
-        wh.store.commit(written, {"step": "refresh", "run_ts": str(run_ts)})
-        return {"mark": mark, "new_mark": new_mark, "changes": written[MART]}
-    finally:
-        groups.unpersist()
-        if fresh is not None:
-            fresh.unpersist()
+    groups = stored(changed_groups(star, mark), "changed-groups")
+    new_mark = groups.agg(F.max("max_load_dttm").alias("m")).first()["m"]
+    if new_mark is None:
+        return {"mark": mark, "new_mark": None, "changes": None}
+    # With an empty log every order is in the delta: rebuild without narrowing the star.
+    # The recomputed rows feed the mart merge, the hold-back filter and the
+    # quarantine; they are written (one row per touched group) so the star is
+    # joined and aggregated once.
+    fresh = stored(recompute(wh, None if mark == DEFAULT_MARK else groups, as_of), "recomputed")
+    writable, held = report.quarantine_split(fresh)
+    merged = upsert(wh.table(MART), writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
+                    id_col="id", touch="always", start=wh.max_id(MART, "id"))
+    merged = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    quarantine = _quarantine(wh, as_of, groups, fresh)
+    written = {MART: wh.store.write(MART, merged), QUARANTINE: wh.store.write(QUARANTINE, quarantine)}
+    wh.store.commit(written, {"step": "refresh", "run_ts": str(run_ts)})
+    return {"mark": mark, "new_mark": new_mark, "changes": written[MART]}
 
 
 def _quarantine(wh: Warehouse, as_of, groups: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from atelier.operators.upsert import upsert
 from atelier.plans.storage import TableStore
 from atelier.schemas import (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, LOAD_LOG, MART,
                              QUARANTINE)
+from atelier.session import stored
 from atelier.sources.conform import fact_rows
 
 TABLES = {
@@ -132,9 +133,8 @@ def batch_conflicts(staged: DataFrame, kinds=("craftsman", "customer", "product"
             .filter(F.col("count") > 1).select("kind", "source_id", "id", F.col("count").alias("variants")))
 
 
-def batch_checks(staged: DataFrame, dims: bool = True, fact: bool = True):
-    """The key checks of a load of ``staged``, as (offending rows, message) pairs."""
-    kinds = (("craftsman", "customer", "product") if dims else ()) + (("order",) if fact else ())
+def batch_checks(staged: DataFrame, kinds=(*DIMENSIONS, "order")):
+    """The key checks of a load of ``staged`` into the tables of ``kinds``, as (offending rows, message) pairs."""
     return [(batch_conflicts(staged, kinds), "keys with conflicting rows in the batch")]
 
 
@@ -152,17 +152,17 @@ def merge_fact(target: DataFrame, batch: DataFrame, run_ts, touch: str = "on_cha
 
 
 def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "documented",
-                    checked: bool = False) -> dict:
-    """Upsert the craftsman, product and customer dimensions from the staged feed.
+                    checked: bool = False, dimensions=tuple(DIMENSIONS)) -> dict:
+    """Upsert the craftsman, product and customer dimensions, or some of them, from the staged feed.
 
-    All three batches are checked before anything is written (unless ``checked``
-    says the caller already did); a key with two different member rows fails the
-    whole load.  The three new versions become current in one commit.  Returns
+    The batches of ``dimensions`` are checked before anything is written (unless
+    ``checked`` says the caller already did); a key with two different member rows
+    fails the whole load.  The new versions become current in one commit.  Returns
     {table: written version path}.
     """
     if not checked:
-        raise_if_any_of(batch_checks(staged, fact=False))
-    batches = {dim: dimension_batch(staged, dim) for dim in DIMENSIONS}
+        raise_if_any_of(batch_checks(staged, dimensions))
+    batches = {dim: dimension_batch(staged, dim) for dim in dimensions}
     written = {}
     for dim, rows in batches.items():
         table = DIMENSIONS[dim][0]
@@ -176,15 +176,15 @@ def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "do
 def load_fact(wh: Warehouse, staged: DataFrame, run_ts, checked: bool = False) -> dict:
     """Upsert the order fact after the dimensions.
 
-    Checks first that the batch's keys are unambiguous (unless ``checked`` says
-    the caller ran :func:`batch_checks` on the same feed) and that every order
+    Checks first that the batch's order keys are unambiguous (unless ``checked`` says
+    the caller ran all :func:`batch_checks` on the same feed) and that every order
     finds its customer, craftsman and product by (source_id, external id).
     """
     if not checked:
-        raise_if_any_of(batch_checks(staged))
+        raise_if_any_of(batch_checks(staged, ("order",)))
     # With every member and order key unambiguous, each staged row is a different
     # order, so the narrowed rows are unique by key without another pass.
-    rows = fact_rows(staged)
+    rows = fact_rows(staged) if checked else fact_batch(staged)
     orphans = all_orphans(rows, wh.table("d_customer"), wh.table("d_craftsman"), wh.table("d_product"))
     raise_if_any(orphans, "orders without a dimension member")
     merged = merge_fact(wh.table("f_order"), rows, run_ts, start=wh.max_id("f_order", "id"))
@@ -199,8 +199,10 @@ def single_load_star(staged: DataFrame, as_of, extra_cols=()) -> DataFrame:
     When every member key and order key of the feed is unambiguous, each staged
     row is exactly one fact row with its three members, so the star is the feed
     itself plus the derived columns.  The four key checks run first, in one
-    job, and raise as the load would.
+    job, and raise as the load would.  The feed is written to the shared scratch
+    space once, for the checks and for whatever reads the star.
     """
+    staged = stored(staged, "staged")
     raise_if_any_of(batch_checks(staged))
     # A fact joins its members by id, so a row without one of them never reaches the star.
     keyed = staged.filter(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()

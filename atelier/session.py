@@ -1,10 +1,9 @@
 """Session settings and the shared scratch location of the jobs."""
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution (runtime broadcast of
 # small sides, skew-join splitting, partition coalescing to about 128 MB), UTC
@@ -67,5 +66,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder in the shared scratch space and read back.
+
+    Several jobs can then read it without computing it again, also after executors are lost.
+    """
+    path = scratch_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

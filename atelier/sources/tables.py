@@ -3,8 +3,6 @@
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from atelier.schemas import SOURCE_SCHEMAS
 
@@ -40,13 +38,24 @@ def table_path(root: str, name: str) -> str:
 def read_sources(spark: SparkSession, root: str) -> SourceTables:
     """Read the eight source tables below ``root`` (``<root>/<name>.parquet``).
 
-    The declared schema is given to the reader, so no schema inference runs and
-    only the columns a job uses are read from the files.
+    Stops when a file's schema differs from its declaration.  The declared schema
+    is given to the reader, so only the columns a job uses are read from the files.
     """
+    require_valid_schemas(spark, root)
     return SourceTables(**{name: spark.read.schema(schema).parquet(table_path(root, name))
                            for name, schema in SOURCE_SCHEMAS.items()})
 
 
+def _compared(spark: SparkSession, root: str) -> list[tuple]:
+    """(table, column, declared type, found type, equal) of every source column, from the file footers."""
+    rows = []
+    for name, declared in SOURCE_SCHEMAS.items():
+        found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(table_path(root, name)).schema}
+        expected = {f.name: f.dataType.simpleString() for f in declared}
+        rows += [(name, c, expected.get(c), found.get(c), expected.get(c) == found.get(c)) for c in expected | found]
+    return rows
+
+
 def schema_check(spark: SparkSession, root: str) -> DataFrame:
     """Compare each source table's file schema with its declared schema.
 
@@ -54,23 +63,13 @@ def schema_check(spark: SparkSession, root: str) -> DataFrame:
     found_type, ok.  Only file footers are read.  Extra and missing columns are not
     ok; column order is ignored.
     """
-    rows = []
-    for name, declared in SOURCE_SCHEMAS.items():
-        found = {f.name: f.dataType.simpleString() for f in spark.read.parquet(table_path(root, name)).schema}
-        expected = {f.name: f.dataType.simpleString() for f in declared}
-        for col in list(expected) + [c for c in found if c not in expected]:
-            e, g = expected.get(col), found.get(col)
-            rows.append((name, col, e, g, e is not None and g is not None and e == g))
-    schema = T.StructType([
-        T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
-        T.StructField("expected_type", T.StringType()), T.StructField("found_type", T.StringType()),
-        T.StructField("ok", T.BooleanType())])
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(_compared(spark, root), "table_name string, column_name string, expected_type string, "
+                                                         "found_type string, ok boolean")
 
 
 def require_valid_schemas(spark: SparkSession, root: str) -> None:
     """Stop before staging when any source column differs from its declaration."""
-    bad = schema_check(spark, root).filter(~F.col("ok")).collect()
+    bad = [f"{table}.{column} ({expected} vs {found})"
+           for table, column, expected, found, ok in _compared(spark, root) if not ok]
     if bad:
-        listed = ", ".join(f"{r.table_name}.{r.column_name} ({r.expected_type} vs {r.found_type})" for r in bad)
-        raise ValueError(f"source schemas differ from their declarations: {listed}")
+        raise ValueError(f"source schemas differ from their declarations: {', '.join(bad)}")

@@ -1,12 +1,16 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from atelier.plans.pipeline import run_batch
-from atelier.plans.warehouse import Warehouse
+from atelier.operators.checks import IntegrityError
+from atelier.plans.pipeline import load, run_batch
+from atelier.plans.warehouse import Warehouse, load_dimensions
 from atelier.session import scratch_root
 from atelier.sources import read_sources
+from atelier.sources.conform import stage
 from atelier.streaming import feeds
+from tests import fixtures as fx
 
 
 def test_late_run_time_writes_nothing(spark, sf0001):
@@ -35,3 +39,27 @@ def test_two_streams_share_a_store_and_a_stopped_one_goes_on(spark, sf0001):
     assert feeds.staged_table(wh).count() == once > 0
     feeds.run(staged, sink, scratch_root(spark, "checkpoint"))
     assert feeds.staged_table(wh).count() == 2 * once
+
+
+def test_a_failed_load_reports_every_offending_row(spark):
+    conflicts = [((i, dt.date(2023, 1, 5), None, status), 1, 10, 100) for i in range(1, 9) for status in ("created", "done")]
+    with pytest.raises(IntegrityError) as failed:
+        load(Warehouse(spark, scratch_root(spark, "conflicts")), fx.sources(spark, conflicts), dt.datetime(2025, 1, 1))
+    assert spark.read.parquet(failed.value.path).count() == 8
+
+
+def test_a_dimension_loads_when_only_other_tables_conflict(spark):
+    wh = Warehouse(spark, scratch_root(spark, "one-dimension"))
+    conflicts = [((1, dt.date(2023, 1, 5), None, status), 1, 10, 100) for status in ("created", "done")]
+    load_dimensions(wh, stage(fx.sources(spark, conflicts)), dt.datetime(2025, 1, 1), dimensions=("product",))
+    assert [r["product_ext_id"] for r in wh.table("d_product").collect()] == [100]
+
+
+def test_sources_with_other_columns_stop_before_staging(spark):
+    root = scratch_root(spark, "drifted")
+    for name, df in fx.sources(spark, []).items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    read_sources(spark, root)
+    fx.sources(spark, []).ext_customers.withColumn("customer_id", F.lit("1")).write.mode("overwrite").parquet(f"{root}/ext_customers.parquet")
+    with pytest.raises(ValueError, match="ext_customers.customer_id"):
+        read_sources(spark, root)
