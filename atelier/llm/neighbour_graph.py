@@ -7,6 +7,7 @@ import numpy as np
 
 DEGREE = 32        # edges that pruning leaves a node; it may grow to twice as many before it is pruned again
 BEAM = 96
+BUILD_BEAM = 48    # of the searches that propose neighbours
 SPREAD = 1.2       # an edge is dropped when a kept neighbour is this many times closer to its end
 BATCH = 1000
 
@@ -29,13 +30,21 @@ def beam_search(vectors, graph, start: int, queries, width: int = BEAM):
         done[live, pick[live]] = True
         next_ = graph[ids[live, pick[live]]]
         fresh = (next_ >= 0) & ~seen[live[:, None], next_]
-        seen[live[:, None], np.where(fresh, next_, start)] = True
-        far = np.where(fresh, 2 - 2 * np.einsum("bkd,bd->bk", vectors[next_], queries[live]), np.inf).astype(np.float32)
+        row, column = np.nonzero(fresh)
+        node = next_[row, column]
+        seen[live[row], node] = True
+        # Most neighbours were met before, so the new ones are gathered at the left of a narrow table.
+        place = (np.cumsum(fresh, axis=1) - 1)[row, column]
+        more = np.full((len(live), int(place.max(initial=-1)) + 1), -1, dtype=np.int64)
+        far = np.full(more.shape, np.inf, dtype=np.float32)
+        more[row, place] = node
+        far[row, place] = 2 - 2 * np.einsum("nd,nd->n", vectors[node], queries[live[row]])
         all_near = np.concatenate([near[live], far], axis=1)
         keep = np.argpartition(all_near, width - 1, axis=1)[:, :width]
-        near[live] = np.take_along_axis(all_near, keep, 1)
-        ids[live] = np.take_along_axis(np.concatenate([ids[live], next_], axis=1), keep, 1)
-        done[live] = np.take_along_axis(np.concatenate([done[live], ~fresh], axis=1), keep, 1)
+        at = np.arange(len(live))[:, None]
+        near[live] = all_near[at, keep]
+        ids[live] = np.concatenate([ids[live], more], axis=1)[at, keep]
+        done[live] = np.concatenate([done[live], more < 0], axis=1)[at, keep]
 
 
 def prune(vectors, nodes, candidates, degree: int = DEGREE):
@@ -68,7 +77,7 @@ def build(vectors, seed: int = 0) -> tuple[np.ndarray, int]:
     at = 1
     while at < n:
         batch = order[at:at + min(BATCH, max(at, 64))]
-        found, _ = beam_search(vectors, graph, start, vectors[batch])
+        found, _ = beam_search(vectors, graph, start, vectors[batch], BUILD_BEAM)
         mates = np.broadcast_to(batch[:64], (len(batch), min(64, len(batch)))) if at < BATCH else np.empty((len(batch), 0), dtype=np.int64)
         chosen = prune(vectors, batch, np.concatenate([found, mates], axis=1))
         graph[batch, :DEGREE] = chosen
