@@ -1,9 +1,10 @@
 """Helpers for operators that work on Arrow batches inside Spark tasks."""
 
+import ctypes
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from atelier.session import scratch_root
 
 BATCH_BYTES = 4_000_000
 
@@ -23,14 +24,16 @@ def in_small_batches(df):
     return df
 
 
-def stored(df, purpose: str):
-    """``df`` written once to the shared scratch folder and read back.
+def release_memory() -> None:
+    """Gives memory that earlier tasks of this Python worker freed back to the system.
 
-    Later jobs start from the files, also after losing executors, and the planner knows their size.
+    Spark keeps workers for later stages, and allocators keep what they once took. C libraries other than glibc
+    have no ``malloc_trim``; there only Arrow's memory is released.
     """
-    path = scratch_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def sized(df, most: int = 1_000_000):

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atelier.llm.batches import in_small_batches, read_table, record_batch, stored
+from atelier.llm.batches import in_small_batches, read_table, record_batch, release_memory
+from atelier.session import stored
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -50,6 +51,7 @@ def pieces(docs: DataFrame, tokenizers: str, most: int = SEQUENCE_TOKENS) -> Dat
     unsigned little-endian 32-bit numbers). ``tokenizers`` is a folder that every executor has.
     """
     def cut(batches):
+        release_memory()
         coder = encoder(tokenizers)
         for batch in batches:
             out = {name: [] for name in _PIECES.names}

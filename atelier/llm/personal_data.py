@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier.llm import tagger
-from atelier.llm.batches import in_small_batches, read_table, record_batch
+from atelier.llm.batches import in_small_batches, read_table, record_batch, release_memory
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 48, 24
@@ -107,6 +107,7 @@ def train(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str = "text", spa
     schema = pa.schema([("x", pa.list_(pa.int64())), ("y", pa.list_(pa.int64()))])
 
     def label(batches):
+        release_memory()
         for batch in batches:
             out = {"x": [], "y": []}
             for value in batch.column("text"):

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm.batches import in_small_batches, read_table, record_batch, sized, spans_by_size, stored
+from atelier.llm.batches import in_small_batches, read_table, record_batch, release_memory, sized, spans_by_size
 from atelier.llm.shingles import mixed
+from atelier.session import stored
 
 LENGTH = 50
 ANCHOR = 24
@@ -75,6 +76,7 @@ def _pack_anchors(buckets: int):
     schema = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("texts", pa.binary())])
 
     def run(batches):
+        release_memory()
         hashes, owners, size, known = [], [], 0, set()
 
         def packed():
@@ -128,6 +130,7 @@ _PASSAGE = pa.schema([("block", pa.int64()), ("rank", pa.int64()), ("text_id", p
 
 def _passages(batches):
     """Cuts out the surroundings of shared anchors, one passage for neighbours of the same block."""
+    release_memory()
     for batch in batches:
         texts, out = _bytes_of(batch.column("text")), {n: [] for n in _PASSAGE.names}
         ranks, ids = batch.column("rank").to_pylist(), batch.column("text_id").to_pylist()
@@ -199,6 +202,7 @@ def _removals(batches):
     Small blocks are sorted together. A large one is taken in steps; what a step found to be new is
     carried on, so memory follows its distinct text, not its number of passages.
     """
+    release_memory()
     schema = pa.schema([("text_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
     carried: list[tuple[int, bytes]] = []
 
@@ -233,6 +237,7 @@ def _removals(batches):
 
 
 def _cut_out(batches):
+    release_memory()
     schema = pa.schema([("rank", pa.int64()), ("text_id", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
                         ("kept_sha256", pa.string()), ("kept", pa.binary())])
     for batch in batches:
