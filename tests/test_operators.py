@@ -161,3 +161,10 @@ def test_store_commits_are_atomic_and_readable_back(spark):
     assert wh.at(2).table("load_dates_craftsman_report_datamart").count() == 1
     uncommitted = wh.store.write("f_order", spark.createDataFrame([], "id long"))
     assert uncommitted and wh.table("f_order").count() == 0
+
+
+def test_upsert_joins_once(spark):
+    target = spark.createDataFrame([(1, 10, "a", "x", T0)], TARGET)
+    merged = upsert(target, spark.createDataFrame([(20, "b", "y")], "k long, v string, w string"), ["k"], ["v", "w"],
+                    T1, id_col="id")
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join FullOuter") == 1

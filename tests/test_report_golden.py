@@ -5,7 +5,8 @@ from decimal import Decimal
 
 from atelier.operators import report
 from atelier.plans import refresh as refreshing
-from atelier.plans.pipeline import run_batch
+from atelier.plans import refresh_as_written
+from atelier.plans.pipeline import load, run_batch
 from atelier.plans.warehouse import Warehouse, single_load_star
 from atelier.session import scratch_root
 from atelier.sources.conform import stage
@@ -109,3 +110,15 @@ def test_refresh_stopped_before_the_mark_converges_on_rerun(spark):
     assert again["new_mark"] == RUN2
     marks = sorted(r["load_dttm"] for r in wh.table("load_dates_craftsman_report_datamart").collect())
     assert marks == [RUN1, RUN2]
+
+
+def test_counted_orders_equal_orders_repeated_for_each_mart_row(spark):
+    wh = Warehouse(spark, scratch_root(spark, "counted"))
+    run_batch(wh, fx.sources(spark, fx.BATCH1_WIDE, fx.BATCH1_SPLIT), RUN1, AS_OF)
+    load(wh, fx.sources(spark, fx.BATCH2_WIDE, fx.BATCH1_SPLIT), RUN2)
+    repeated = refresh_as_written.delta_as_written(wh, AS_OF)
+    assert repeated.count() > repeated.select("source_id", "order_id").distinct().count()
+    known = wh.table("customer_report_datamart").select("customer_id").distinct()
+    expected = report.customer_report_as_written(repeated).join(known, "customer_id", "left_semi").distinct()
+    found = refresh_as_written.update_candidates_as_written(wh, AS_OF)
+    assert sorted(map(repr, found.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
