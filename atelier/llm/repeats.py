@@ -9,6 +9,10 @@ document, which leaves no smaller document behind a position to look for.
 No suffix array spans the corpus. Every run of LENGTH bytes contains an anchor, a place chosen by its own
 next bytes alone, so equal runs have equal anchors. Only anchors are compared across the corpus; then the
 surroundings of those that several texts share are brought together and sorted. Equal texts count once.
+
+Where too many texts share an anchor for one task, such as a common footer, their passages are dealt out
+evenly. Each part sends every different run of LENGTH bytes once, by its hash, to where the smallest document
+of this run is found, and gets the answer back.
 """
 
 from hashlib import sha256
@@ -28,6 +32,7 @@ REACH = LENGTH - ANCHOR + 1      # anchors among which the smallest is chosen
 SLICE_BYTES = 1_000_000
 HELD = 1_000_000                 # anchors that a task gathers before it hands them on
 SORTED_BYTES = 2_000_000         # text that is sorted at once
+CROWD = 50_000                   # anchors in a block whose passages one task still compares
 LAST = 2 ** 63 - 1
 _TOP = np.uint64(2 ** 64 - 1)
 
@@ -109,19 +114,25 @@ def _pack_anchors(buckets: int):
 
 
 def _shared(table: pa.Table) -> pa.Table:
-    """Anchors of one bucket that several texts have, by text and by the smallest of these texts."""
+    """Anchors of one bucket that several texts have, by text and by the smallest of these texts.
+
+    ``places`` counts how often they occur in the text.
+    """
     hashes, texts = (np.frombuffer(b"".join(table.column(c).to_pylist()), dtype=t) for c, t in (("hashes", np.uint64), ("texts", np.int64)))
     by = np.lexsort((texts, hashes))
     hashes, texts = hashes[by], texts[by]
     new = np.concatenate([[True], hashes[1:] != hashes[:-1]])
     starts, group = np.flatnonzero(new), np.cumsum(new) - 1
     first, last = texts[starts], texts[np.append(starts[1:], len(texts)) - 1]
-    keep = np.flatnonzero((first != last)[group] & (new | np.concatenate([[True], texts[1:] != texts[:-1]])))
+    own = np.flatnonzero(new | np.concatenate([[True], texts[1:] != texts[:-1]]))
+    several = (first != last)[group[own]]
+    keep, places = own[several], np.diff(np.append(own, len(texts)))[several]
     hashes, texts, blocks = hashes[keep], texts[keep], first[group[keep]]
     by = np.lexsort((blocks, texts))
-    hashes, texts, blocks = hashes[by], texts[by], blocks[by]
+    hashes, texts, blocks, places = hashes[by], texts[by], blocks[by], places[by]
     starts = np.flatnonzero(np.concatenate([[True], (texts[1:] != texts[:-1]) | (blocks[1:] != blocks[:-1])])) if len(texts) else np.array([], int)
     return pa.table({"text_id": pa.array(texts[starts], pa.int64()), "block": pa.array(blocks[starts], pa.int64()),
+                     "places": pa.array(np.add.reduceat(places, starts) if len(starts) else [], pa.int64()),
                      "hashes": pa.array([h.tobytes() for h in np.split(hashes, starts[1:])] if len(starts) else [], pa.binary())})
 
 
@@ -199,8 +210,8 @@ def _covered(matched: np.ndarray) -> np.ndarray:
 def _removals(batches):
     """Compares the passages of each block, which arrive by block and rank.
 
-    Small blocks are sorted together. A large one is taken in steps; what a step found to be new is
-    carried on, so memory follows its distinct text, not its number of passages.
+    Small blocks are sorted together. A larger one is taken in steps; what a step found to be new is
+    carried on. Blocks of more than CROWD anchors do not come here, which bounds what is carried.
     """
     release_memory()
     schema = pa.schema([("text_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -236,6 +247,90 @@ def _removals(batches):
         yield step(held, False)
 
 
+def _window_hashes(passages: list[bytes], ranks) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(place, hash, second hash, rank)`` of each run of LENGTH bytes in the joined ``passages``."""
+    sizes = np.array([len(p) for p in passages], dtype=np.int64)
+    words, n = _words(np.frombuffer(b"".join([*passages, bytes(LENGTH)]), dtype=np.uint8)), int(sizes.sum())
+    places = np.flatnonzero(np.repeat(np.cumsum(sizes), sizes) - np.arange(n) >= LENGTH)
+    a, b = np.zeros(n, dtype=np.uint64), np.full(n, _TOP)
+    for at in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        a, b = mixed(a ^ words[at:at + n]), mixed(b + words[at:at + n])
+    return places, a[places], b[places], np.repeat(np.array(ranks, dtype=np.int64), sizes)[places]
+
+
+def _alike(a: np.ndarray, b: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts equal pairs together, smallest rank first, where each group starts, and each one's group."""
+    by = np.lexsort((ranks, b, a))
+    new = np.concatenate([[True], (a[by][1:] != a[by][:-1]) | (b[by][1:] != b[by][:-1])])[:len(by)]
+    return by, np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _split(keys: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, list[bytes]]]:
+    """The different ``keys``, and the values of ``columns`` packed for each."""
+    by = np.argsort(keys, kind="stable")
+    found, starts = np.unique(keys[by], return_index=True)
+    return found, {n: [v[p].tobytes() for p in np.split(by, starts[1:])] if len(found) else [] for n, v in columns.items()}
+
+
+def _unpacked(table: pa.Table, **kinds) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(table.column(n).to_pylist()), dtype=kind) for n, kind in kinds.items()]
+
+
+def _ask(buckets: int):
+    """The different runs of a part's passages by bucket, each with the smallest and largest rank that has it."""
+    def run(table: pa.Table) -> pa.Table:
+        release_memory()
+        _, a, b, ranks = _window_hashes(_bytes_of(table.column("passage")), table.column("rank").to_numpy())
+        by, starts, _ = _alike(a, b, ranks)
+        ends = np.append(starts[1:], len(by))[:len(starts)] - 1
+        a, b, least, most = a[by[starts]], b[by[starts]], ranks[by[starts]], ranks[by[ends]]
+        found, packed = _split((a % np.uint64(buckets)).astype(np.int64), a=a, b=b, least=least, most=most)
+        part = table.column("part")[0].as_py()
+        return pa.table({"bucket": pa.array(found, pa.int64()), "part": pa.array([part] * len(found), pa.int64()),
+                         **{n: pa.array(v, pa.binary()) for n, v in packed.items()}})
+    return run
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """For each part the runs of one bucket that a smaller document has, with the smallest."""
+    release_memory()
+    a, b, least, most = _unpacked(table, a=np.uint64, b=np.uint64, least=np.int64, most=np.int64)
+    parts = np.repeat(table.column("part").to_numpy(), [len(v.as_buffer()) // 8 for v in table.column("a")])
+    by, starts, group = _alike(a, b, least)
+    first = least[by[starts]][group]
+    later = most[by] > first
+    found, packed = _split(parts[by][later], a=a[by][later], b=b[by][later], least=first[later])
+    return pa.table({"part": pa.array(found, pa.int64()), **{n: pa.array(v, pa.binary()) for n, v in packed.items()}})
+
+
+def _removals_of_part(table: pa.Table, answers: pa.Table) -> pa.Table:
+    """What goes from a part's passages, given the smallest document of each of their runs."""
+    release_memory()
+    passages = _bytes_of(table.column("passage"))
+    places, a, b, ranks = _window_hashes(passages, table.column("rank").to_numpy())
+    known_a, known_b, least = _unpacked(answers, a=np.uint64, b=np.uint64, least=np.int64)
+    ranks = np.concatenate([ranks, least])
+    by, starts, group = _alike(np.concatenate([a, known_a]), np.concatenate([b, known_b]), ranks)
+    later = by[ranks[by] > ranks[by[starts]][group]]
+    matched, at = np.zeros(sum(map(len, passages)), dtype=bool), 0
+    matched[places[later[later < len(places)]]] = True
+    out: list[tuple[int, int, int]] = []
+    for text_id, start, passage in zip(table.column("text_id").to_pylist(), table.column("start").to_pylist(), passages, strict=True):
+        out += [(text_id, start + int(s), start + int(e)) for s, e in _covered(matched[at:at + len(passage)])]
+        at += len(passage)
+    return pa.table({n: pa.array([o[i] for o in out], pa.int64()) for i, n in enumerate(("text_id", "start", "end"))})
+
+
+def _crowded_removals(passages: DataFrame) -> DataFrame:
+    """What goes from ``passages``, however many share a run; see the module's description."""
+    passages = stored(passages.drop("block"), "crowded-passages")
+    parts = 1 + (passages.agg(F.sum(F.octet_length("passage"))).first()[0] or 0) // SORTED_BYTES
+    passages = passages.withColumn("part", F.pmod(F.xxhash64("text_id", "start"), F.lit(parts)))
+    answers = (passages.groupBy("part").applyInArrow(_ask(parts), "bucket long, part long, a binary, b binary, least binary, most binary")
+               .groupBy("bucket").applyInArrow(_answer, "part long, a binary, b binary, least binary"))
+    return passages.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(_removals_of_part, "text_id long, start long, end long")
+
+
 def _cut_out(batches):
     release_memory()
     schema = pa.schema([("rank", pa.int64()), ("text_id", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()),
@@ -256,12 +351,13 @@ def _cut_out(batches):
         yield record_batch(out, schema)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """What is left of each row of ``docs`` (``doc_id``, ``text``) without passages of earlier documents.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, and ``kept``, the remaining bytes where
     something but not all was removed (else null). Texts are UTF-8 bytes, null ones empty. Documents with
-    equal ids remove nothing from each other; null ids come after all others.
+    equal ids remove nothing from each other; null ids come after all others. Passages around more than
+    ``crowd`` shared anchors are spread over tasks, with the same result.
     """
     docs = (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
             .withColumns({"text_id": F.xxhash64("text"), "rank": F.coalesce("doc_id", F.lit(LAST))}))
@@ -270,14 +366,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     buckets = 1 + (texts.agg(F.sum("n_bytes")).first()[0] or 0) // 20_000_000
     shared = stored(docs.filter(F.octet_length("text") >= LENGTH).select("text_id", "text").mapInArrow(_pack_anchors(buckets), "bucket int, hashes binary, texts binary")
-                    .groupBy("bucket").applyInArrow(_shared, "text_id long, block long, hashes binary"), "shared")
-    known = stored(shared.select("text_id").distinct().join(firsts, "text_id"), "sharing-texts")
-    passages = (docs.select("text_id", "rank", "text").join(sized(known), ["text_id", "rank"], "left_semi")
+                    .groupBy("bucket").applyInArrow(_shared, "text_id long, block long, places long, hashes binary"), "shared")
+    crowded = stored(shared.groupBy("block").agg(F.sum("places").alias("places")).filter(F.col("places") > crowd).select("block"), "crowded-blocks")
+
+    def passages(shared):
+        known = stored(shared.select("text_id").distinct().join(firsts, "text_id"), "sharing-texts")
+        return (docs.select("text_id", "rank", "text").join(sized(known), ["text_id", "rank"], "left_semi")
                 .join(shared.groupBy("text_id").agg(F.collect_list(F.struct("block", "hashes")).alias("shared")), "text_id")
                 .mapInArrow(_passages, "block long, rank long, text_id long, start long, passage binary"))
-    spans = stored(passages.repartition("block").sortWithinPartitions("block", "rank")
-                   .mapInArrow(_removals, "text_id long, start long, end long")
-                   .groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
+
+    removed = (passages(shared.join(F.broadcast(crowded), "block", "left_anti")).repartition("block").sortWithinPartitions("block", "rank")
+               .mapInArrow(_removals, "text_id long, start long, end long"))
+    if not crowded.isEmpty():
+        together = shared.join(F.broadcast(crowded), "block", "left_semi").withColumn("block", F.lit(0).cast("long"))
+        removed = removed.union(_crowded_removals(passages(together)))
+    spans = stored(removed.groupBy("text_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")), "spans")
     changed = stored(spans.select("text_id").join(firsts, "text_id"), "changed-texts")
     cut = (docs.select("text_id", "rank", "text").join(sized(changed), ["text_id", "rank"], "left_semi").join(spans, "text_id")
            .mapInArrow(_cut_out, "rank long, text_id long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -16,10 +16,7 @@ from atelier.session import scratch_root
 SCHEMA = "doc_id long, text string"
 
 
-def test_repeats_equal_brute_force(spark):
-    shared = "a passage of more than fifty bytes that several documents share, with ünïcode."
-    texts = [(3, f"start {shared} end"), (1, f"{shared}{shared}"), (7, shared[:49]), (None, shared), (2, None), (9, "x" * 200), (4, "x" * 120),
-             (5, "another text without any copy"), (3, f"start {shared} end")]
+def _without_repeats(texts):
     rank = lambda i: 2 ** 63 if i is None else i
     first = {}
     for i, text in texts:
@@ -32,12 +29,29 @@ def test_repeats_equal_brute_force(spark):
         gone = {at + k for at in range(len(data) - 49) if first[data[at:at + 50]] < rank(i) for k in range(50)}
         kept = bytes(b for at, b in enumerate(data) if at not in gone)
         expected.append((i, len(data), len(gone), sum(at - 1 not in gone for at in gone), sha256(kept).hexdigest()))
+    return sorted(expected, key=str)
+
+
+def test_repeats_equal_brute_force(spark):
+    shared = "a passage of more than fifty bytes that several documents share, with ünïcode."
+    texts = [(3, f"start {shared} end"), (1, f"{shared}{shared}"), (7, shared[:49]), (None, shared), (2, None), (9, "x" * 200), (4, "x" * 120),
+             (5, "another text without any copy"), (3, f"start {shared} end")]
     docs = spark.createDataFrame(texts, SCHEMA)
-    found = [tuple(r) for r in repeats.remove_repeats(docs).drop("kept").collect()]
-    assert sorted(found, key=str) == sorted(expected, key=str)
+    for crowd in (repeats.CROWD, 0):
+        found = [tuple(r) for r in repeats.remove_repeats(docs, crowd).drop("kept").collect()]
+        assert sorted(found, key=str) == _without_repeats(texts)
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_line_is_compared_in_parts(spark, monkeypatch):
+    line = "This line stands at the end of every document of the collection, whatever it is about."
+    own = lambda i: sha256(str(i).encode()).hexdigest() * 2
+    texts = [(i, own(i) + line + own(-i)) for i in range(1, 401)]
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 10_000)
+    found = [tuple(r) for r in repeats.remove_repeats(spark.createDataFrame(texts, SCHEMA), crowd=1000).drop("kept").collect()]
+    assert sorted(found, key=str) == _without_repeats(texts)
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     known = language.train(docs.filter(~language.held_out()))
