@@ -3,7 +3,8 @@
 The tree has a level for each of the given columns, such as domain, language and source. A node's
 budget is shared among its children by weight. A child that holds less than its share gives the rest
 to its siblings, and only what a whole family cannot use goes to the families beside it. Each leaf
-then takes whole epochs of its documents, and of the last one a prefix in seeded random order.
+then takes whole epochs of its documents, and of the last one a prefix in seeded random order, up to
+and including the document in which its budget ends.
 
 Only ids, sizes and hashes are shuffled: a document is selected by comparing its hash with its
 leaf's cut, so the texts stay where they are.
@@ -66,7 +67,8 @@ def mix(docs: DataFrame, levels: dict[str, object], share: float = 0.8, epochs:
     light = stored(docs.select(*names, "doc_id", F.xxhash64(text).alias("_text"), tokens.alias("tokens")), "mixing")
     leaves = budgets(light.groupBy(*names).agg(F.sum("tokens").alias("tokens")), names, share, epochs, weights, temperature)
     leaves = stored(leaves.withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
-                    .withColumn("rest", F.greatest(F.lit(0.0), F.col("budget") - F.col("whole") * F.col("tokens")))
+                    .withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
+                    .withColumn("rest", F.when(F.col("rest") < 0.5, 0.0).otherwise(F.col("rest")))    # less is rounding
                     .drop("tokens"), "mixing-leaves")
     same = lambda a, b: reduce(lambda x, y: x & y, (F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in names))
     place = lambda key: F.xxhash64(F.lit(seed), "whole", "doc_id", key)
@@ -79,13 +81,13 @@ def mix(docs: DataFrame, levels: dict[str, object], share: float = 0.8, epochs:
     leaf = Window.partitionBy(*names)
     sums = (ordered.groupBy(*names, "range", "rest").agg(F.sum("tokens").alias("inside"))
             .withColumn("before", F.sum("inside").over(leaf.orderBy("range")) - F.col("inside"))
-            .filter("before <= rest and before + inside > rest").drop("rest", "inside"))
+            .filter("before < rest and before + inside >= rest").drop("rest", "inside"))
     joined = same("o", "s") & (F.col("o.range") == F.col("s.range"))
     cuts = (ordered.alias("o").join(sums.alias("s"), joined).select("o.*", "s.before")
             .withColumn("upto", F.col("before") + F.sum("tokens").over(leaf.orderBy("place")))
-            .groupBy(*names).agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("place"))).alias("cut")))
+            .groupBy(*names).agg(F.min(F.when(F.col("upto") >= F.col("rest"), F.col("place"))).alias("cut")))
     leaves = stored(leaves.alias("l").join(cuts.alias("c"), same("l", "c"), "left").select("l.*", "cut"), "mixing-cuts")
-    prefix = (F.col("rest") > 0) & (place("_own") < F.col("cut"))
+    prefix = (F.col("rest") > 0) & (place("_own") <= F.col("cut"))
     taken = F.col("whole") + F.when(prefix, 1).otherwise(0)
     return (docs.withColumn("_own", F.xxhash64(text)).alias("d").join(leaves.alias("l"), same("d", "l"))
             .select("d.*", F.explode(F.when(taken > 0, F.sequence(F.lit(0), taken - 1))).alias("epoch")).drop(*names, "_own"))

@@ -112,6 +112,16 @@ def test_shortages_go_to_siblings_first(spark):
     assert found == {"x": 100, "y": 400, "z": 500, "w": 0}
 
 
+def test_a_budget_ends_within_a_document(spark):
+    sizes = [("a", 1, 40_000)] + [("a", i, 400) for i in range(2, 42)] + [("b", 50, 4000)]
+    docs = spark.createDataFrame([(s, i, "x" * n) for s, i, n in sizes], "source string, doc_id long, text string")
+    for seed in range(3):
+        rows = mixing.mix(docs, {"source": F.col("source")}, share=0.5, temperature=1.0, seed=seed).collect()
+        for source, budget in (("a", 7000), ("b", 500)):
+            drawn = [len(r["text"]) // 4 for r in rows if r["source"] == source]
+            assert sum(drawn) >= budget > sum(drawn) - max(drawn)
+
+
 # Made-up personal data for the test.
 @pytest.mark.parametrize("text, kinds", [
     ("mail me at jo.doe@mail.example.com.", ["email"]), ("a@b", []), ("1.2.3.4.5.6.7.8 and 1.2.3", ["ip", "ip"]), ("999.1.1.1", []),
