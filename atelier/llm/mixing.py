@@ -53,7 +53,7 @@ def budgets(leaves: DataFrame, levels: list[str], share: float, epochs: int, wei
     return nodes
 
 
-def mix(docs: DataFrame, levels: dict[str, object], share: float = 0.8, epochs: int = 2, weights: dict[tuple, float] | None = None,
+def mix(docs: DataFrame, levels: dict[str, object], share: float = 1.0, epochs: int = 2, weights: dict[tuple, float] | None = None,
         temperature: float = 0.7, seed: int = 0, text: str = "text") -> DataFrame:
     """The selected rows of ``docs`` with an ``epoch`` column, from 0; a row occurs once for each epoch.
 
@@ -101,7 +101,7 @@ def document_levels() -> dict[str, object]:
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents drawn at four fifths of the corpus's tokens, small sources raised against large ones."""
+    """Documents drawn at as many tokens as the corpus has, small sources raised against large ones."""
     docs = read_table(spark, root, "documents")
     levels = document_levels()
     return mix(docs, levels).select("doc_id", levels["domain"].alias("domain"), "lang", "source", "epoch")

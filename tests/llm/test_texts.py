@@ -122,6 +122,12 @@ def test_a_budget_ends_within_a_document(spark):
             assert sum(drawn) >= budget > sum(drawn) - max(drawn)
 
 
+def test_equal_weights_leave_nothing_out(spark):
+    docs = spark.createDataFrame([(s, i, "x" * (40 * i)) for s in "ab" for i in range(1, 30)], "source string, doc_id long, text string")
+    rows = mixing.mix(docs, {"source": F.col("source")}).collect()
+    assert sorted((r["source"], r["doc_id"], r["epoch"]) for r in rows) == [(s, i, 0) for s in "ab" for i in range(1, 30)]
+
+
 # Made-up personal data for the test.
 @pytest.mark.parametrize("text, kinds", [
     ("mail me at jo.doe@mail.example.com.", ["email"]), ("a@b", []), ("1.2.3.4.5.6.7.8 and 1.2.3", ["ip", "ip"]), ("999.1.1.1", []),
