@@ -1,26 +1,33 @@
 """Merkle fingerprints of documents: equality from the root, edits from the differing branches.
 
 A text is a sequence of sections (separated by blank lines), a section a sequence of paragraphs
-(lines), and a paragraph a sequence of sentences. Each sentence is hashed, each node hashes the
-hashes below it, and the root stands for the whole text. Equal texts have equal trees; after an
-edit only the branches above the changed sentences differ.
+(lines), and a paragraph a sequence of sentences. A long sentence, or a text without full stops, is a
+sequence of runs whose borders depend on the characters before them, so they are found again after an
+edit elsewhere. Each leaf is hashed, each node hashes the hashes below it, and the root stands for the
+whole text. Equal texts have equal trees; after an edit only the branches above the changed leaves differ.
 
 A fingerprint is the string ``root:sections``: sections joined by ``/``, paragraphs by ``.``,
-each paragraph the short hashes of its sentences. It is enough to compare two texts without them.
+each paragraph the short hashes of its sentences or their runs. It is enough to compare two texts without them.
 """
 
 import re
 from collections import Counter
 from hashlib import blake2b, sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atelier.llm.batches import read_table, record_batch
+from atelier.llm.shingles import mixed
 
 LEAF_DIGITS = 6
-_SENTENCES = re.compile(r"[^.!?]+[.!?]*|[.!?]+")
+_SENTENCES = re.compile(r"[^.!?。！？।؟۔]+[.!?。！？।؟۔]*|[.!?。！？।؟۔]+")
+LONG = 256            # characters above which a sentence is cut into runs, and the most of a run
+SHORTEST, SEEN = 16, 8    # the least characters of a run, and those on which a border depends
+ONE_IN = 48           # places of which one is a border, on average
+SLICE_CHARS = 1_000_000
 ROWS_PER_PART = 20_000
 
 
@@ -28,16 +35,43 @@ def _digest(parts, size: int) -> str:
     return blake2b("|".join(parts).encode(), digest_size=size).hexdigest()
 
 
+def _hash(text: str) -> str:
+    return blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
+
+
+def runs(sentence: str) -> list[str]:
+    """``sentence`` in runs of at most LONG characters; a short one stays whole."""
+    if len(sentence) <= LONG:
+        return [sentence]
+    out, start = [], 0
+    for at in range(0, len(sentence), SLICE_CHARS):
+        low = max(0, at - SEEN)
+        part = sentence[low:at + SLICE_CHARS]
+        codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+        seen = np.zeros(max(0, len(codes) - SEEN + 1), dtype=np.uint64)
+        for i in range(SEEN):
+            seen = mixed(seen + codes[i:i + len(seen)])
+        hit = seen % np.uint64(ONE_IN) == 0
+        first = hit & ~np.append(at > 0, hit[:-1])[:len(hit)]          # one border where a character repeats
+        for border in (np.flatnonzero(first) + low + SEEN).tolist():
+            while border - start > LONG:
+                out.append(sentence[start:start + LONG])
+                start += LONG
+            if border - start >= SHORTEST:
+                out.append(sentence[start:border])
+                start = border
+    return out + [sentence[i:i + LONG] for i in range(start, len(sentence), LONG)]
+
+
 def fingerprint(text: str) -> str:
     """The Merkle fingerprint of ``text``; the empty text has one too."""
     sections, roots = [], []
     for section in text.split("\n\n"):
         paragraphs, nodes = [], []
         for line in section.split("\n"):
-            leaves = [blake2b(s.encode("utf-8", "surrogatepass"), digest_size=8).hexdigest()
-                      for s in _SENTENCES.findall(line)]
-            paragraphs.append("".join(leaf[:LEAF_DIGITS] for leaf in leaves))
-            nodes.append(_digest(leaves, 16))
+            sentences = [[_hash(r) for r in runs(s)] for s in _SENTENCES.findall(line)]
+            paragraphs.append("".join(leaf[:LEAF_DIGITS] for leaves in sentences for leaf in leaves))
+            nodes.append(_digest([leaves[0] if len(leaves) == 1 else _digest(leaves, 8) for leaves in sentences], 16))
         sections.append(".".join(paragraphs))
         roots.append(_digest(nodes, 16))
     return f"{_digest(roots, 16)}:{'/'.join(sections)}"
@@ -49,7 +83,7 @@ def _leaves(print_: str) -> Counter:
 
 
 def likeness(a: str, b: str) -> float:
-    """Shared share of two fingerprints' sentences: 1 for equal roots, 0 for nothing in common."""
+    """Shared share of two fingerprints' leaves: 1 for equal roots, 0 for nothing in common."""
     if a.partition(":")[0] == b.partition(":")[0]:
         return 1.0
     x, y = _leaves(a), _leaves(b)

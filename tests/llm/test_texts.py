@@ -73,6 +73,16 @@ def test_fingerprints_follow_the_next_document(spark):
     assert merkle.differing_sections(merkle.fingerprint("a\n\nb\n\nc"), merkle.fingerprint("a\n\nx\n\nc")) == [1]
 
 
+def test_edits_are_found_in_texts_without_full_stops():
+    words = [f"w{i * i % 9973}" for i in range(4000)]
+    text = " ".join(words)
+    for edited in (text[:len(text) * 3 // 4] + "x" * (len(text) // 4), "new start " + text, text[:9000] + text[9100:]):
+        assert merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(edited)) > 0.5
+    assert merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(" ".join(w[::-1] for w in words))) < 0.05
+    for odd in (text, "a" * 5000, "字" * 300, "x" * 256):
+        assert "".join(merkle.runs(odd)) == odd and max(map(len, merkle.runs(odd))) <= merkle.LONG
+
+
 def test_packing_is_gapless_and_full(spark):
     text = "word " * 3000
     docs = spark.createDataFrame([(i, text[:i * 97 % 15000]) for i in range(150)] + [(7, None), (7, None)], SCHEMA)
