@@ -16,6 +16,7 @@ from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -134,6 +135,18 @@ def _compare(batches):
             yield record_batch(dict(zip(_COMPARED.names, zip(*rows, strict=True), strict=True)), _COMPARED)
 
 
+def in_parts(docs: DataFrame, rows: int) -> DataFrame:
+    """``docs`` with ``part``: ascending ranges of ``doc_id`` with about ``rows`` rows each, -1 for null ids.
+
+    Rows with equal ids share a range.
+    """
+    ranges = max(2, -(-docs.count() // rows))
+    borders = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)], max(10_000, 20 * ranges))).first()[0]
+    splits = [-float("inf"), *sorted({float(b) for b in borders or [0]}), float("inf")]
+    found = Bucketizer(splits=splits, inputCol="doc_id", outputCol="part", handleInvalid="keep").transform(docs)
+    return found.withColumn("part", F.when(F.col("doc_id").isNull(), -1).otherwise(F.col("part")).cast("long"))
+
+
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited version, with their likeness.
 
@@ -141,23 +154,20 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     text in ascending ``doc_id``; the first text follows the last. Null ids come first, rows with
     equal ids are ordered by text, and a single row follows itself. Null texts count as empty.
 
-    The texts are shuffled once: ids are cut into ranges of about equal size, and the first text
+    The texts are shuffled once: ids are cut into ranges with about equally many rows, and the first text
     of each range is also sent to the range before it, so every text meets the one after it
     without any global window.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    width = max(1.0, ((high or 0) - (low or 0) + 1) / max(1, n / ROWS_PER_PART))
-    part = F.coalesce(F.floor((F.col("doc_id").cast("double") - float(low or 0)) / width), F.lit(-1))
+    docs = in_parts(docs, ROWS_PER_PART)
 
     # One row for each range, so small enough to broadcast: its first id and the range before it.
-    firsts = docs.groupBy(part.alias("part")).agg(F.min("doc_id").alias("first_id"))
+    firsts = docs.groupBy("part").agg(F.min("doc_id").alias("first_id"))
     last = firsts.agg(F.max("part").alias("last"))
     firsts = (firsts.crossJoin(F.broadcast(last))
               .select(F.col("part").alias("_own"), "first_id",
                       F.coalesce(F.lag("part").over(Window.orderBy("part")), "last").alias("before")))
-    docs = docs.withColumn("part", part)
     sent = (docs.join(F.broadcast(firsts), (F.col("part") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("first_id")), "left")
             .select("doc_id", "text", F.explode(F.when(F.col("before").isNull(), F.array(F.struct("part", F.lit(False).alias("follows"))))
                     .otherwise(F.array(F.struct("part", F.lit(False).alias("follows")),

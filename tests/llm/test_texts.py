@@ -73,6 +73,12 @@ def test_fingerprints_follow_the_next_document(spark):
     assert merkle.differing_sections(merkle.fingerprint("a\n\nb\n\nc"), merkle.fingerprint("a\n\nx\n\nc")) == [1]
 
 
+def test_parts_hold_equally_many_rows_whatever_the_ids(spark):
+    ids = [*range(100), *range(1000, 100_000, 1000), 10 ** 15, None]
+    parts = merkle.in_parts(spark.createDataFrame([(i, "") for i in ids], SCHEMA), 20).groupBy("part").count().collect()
+    assert len(parts) >= 10 and max(r["count"] for r in parts) <= 25
+
+
 def test_edits_are_found_in_texts_without_full_stops():
     words = [f"w{i * i % 9973}" for i in range(4000)]
     text = " ".join(words)
