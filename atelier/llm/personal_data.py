@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from atelier.llm import tagger
 from atelier.llm.batches import in_small_batches, read_table, record_batch, release_memory
+from atelier.llm.shingles import mixed
+from atelier.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 48, 24
@@ -97,6 +99,29 @@ def _labels(length: int, spans) -> np.ndarray:
     return out
 
 
+class _Lowest:
+    """The ``most`` different windows with the lowest hashes among those added."""
+
+    def __init__(self, most: int):
+        self.most, self.parts, self.size, self.limit = most, [], 0, 2 ** 63 - 1
+
+    def add(self, picks: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+        low = picks < self.limit
+        self.parts.append((picks[low], x[low], y[low]))
+        self.size += int(low.sum())
+        if self.size > 4 * self.most:
+            self.rows()
+
+    def rows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        picks, x, y = (np.concatenate(c) for c in zip(*self.parts, strict=True))
+        picks, first = np.unique(picks, return_index=True)
+        picks, first = picks[:self.most], first[:self.most]
+        self.parts, self.size = [(picks, x[first], y[first])], len(picks)
+        if len(picks) == self.most:
+            self.limit = int(picks[-1])
+        return self.parts[0]
+
+
 def _cut(values: np.ndarray, start: int, fill: int) -> np.ndarray:
     part = values[start:start + WINDOW]
     return np.concatenate([part, np.full(WINDOW - len(part), fill, dtype=np.int64)])
@@ -104,24 +129,44 @@ def _cut(values: np.ndarray, start: int, fill: int) -> np.ndarray:
 
 def train(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str = "text", spans=rule_spans) -> dict[str, np.ndarray]:
     """Weights of the tagger, learned from at most ``most`` windows of ``docs`` labelled by ``spans``."""
-    schema = pa.schema([("x", pa.list_(pa.int64())), ("y", pa.list_(pa.int64()))])
+    return tagger.fit(*training_windows(docs, most, text, spans), 2 * len(KINDS) + 1)
+
+
+def training_windows(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str = "text", spans=rule_spans) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols and labels of at most ``most`` different windows, chosen by a seeded hash over all of ``docs``.
+
+    Half of them hold labelled spans, or more or fewer where there are not enough of one sort.
+    """
+    schema = pa.schema([("labelled", pa.bool_()), ("pick", pa.int64()), ("x", pa.binary()), ("y", pa.binary())])
+    factors = np.random.default_rng(5).integers(1, 2 ** 63, 2 * WINDOW, dtype=np.uint64)
 
     def label(batches):
         release_memory()
+        lowest = {False: _Lowest(most), True: _Lowest(most)}
         for batch in batches:
-            out = {"x": [], "y": []}
             for value in batch.column("text"):
                 value = value.as_py()
-                codes, truth = tagger.symbols(value), _labels(len(value), spans(value))
-                for start in _windows(value):
-                    out["x"].append(_cut(codes, start, tagger.PADDING))
-                    out["y"].append(_cut(truth, start, 0))
-            yield record_batch(out, schema)
-
-    rows = (in_small_batches(docs).select(F.col(text).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
-            .mapInArrow(label, "x array<long>, y array<long>").limit(most).collect())
-    x, y = (np.array([r[c] for r in rows], dtype=np.int64).reshape(-1, WINDOW) for c in ("x", "y"))
-    return tagger.fit(x, y, 2 * len(KINDS) + 1)
+                codes = np.append(tagger.symbols(value), tagger.PADDING).astype(np.uint8)
+                truth, starts = np.append(_labels(len(value), spans(value)), 0).astype(np.uint8), np.array(_windows(value), dtype=np.int64)
+                for at in range(0, len(starts), _BATCH_WINDOWS):
+                    places = np.minimum(starts[at:at + _BATCH_WINDOWS, None] + np.arange(WINDOW), len(value))
+                    x, y = codes[places], truth[places]
+                    picks = (mixed(np.concatenate([x, y], axis=1) @ factors) >> np.uint64(1)).astype(np.int64)
+                    labelled = y.any(axis=1)
+                    for sort, own in lowest.items():
+                        own.add(*(c[labelled == sort] for c in (picks, x, y)))
+        for sort, own in lowest.items():
+            if own.parts:
+                picks, x, y = own.rows()
+                yield record_batch({"labelled": [sort] * len(picks), "pick": picks, "x": [r.tobytes() for r in x], "y": [r.tobytes() for r in y]}, schema)
+
+    found = stored(in_small_batches(docs).select(F.col(text).cast("string").alias("text")).filter(F.col("text").rlike("[0-9@]"))
+                   .mapInArrow(label, "labelled boolean, pick long, x binary, y binary"), "training-windows")
+    inside, outside = (found.filter(F.col("labelled") == sort).dropDuplicates(["pick"]).orderBy("pick").limit(most).collect() for sort in (True, False))
+    inside = inside[:max(most // 2, most - len(outside))]
+    rows = sorted(inside + outside[:most - len(inside)], key=lambda r: r["pick"])
+    x, y = (np.frombuffer(b"".join(r[c] for r in rows), dtype=np.uint8).astype(np.int64).reshape(-1, WINDOW) for c in ("x", "y"))
+    return x, y
 
 
 def _tagged(weights, texts: list[str]) -> list[list[tuple[int, int, int]]]:

@@ -152,6 +152,14 @@ def test_rules_for_personal_data(text, kinds):
     assert [personal_data.KINDS[k] for _, _, k in personal_data.rule_spans(text)] == kinds
 
 
+def test_training_windows_come_from_all_documents(spark):
+    # Made-up numbers and addresses.
+    numbers = " ".join(f"item {i} of the long list costs {i * 7}" for i in range(3000))
+    docs = spark.createDataFrame([(0, numbers)] + [(i, f"write to person{i}@mail.example.com") for i in range(1, 200)], SCHEMA).coalesce(1)
+    x, y = personal_data.training_windows(docs, 200)
+    assert len(x) == 200 and y.any(axis=1).sum() == 100
+
+
 def test_licence_places(spark):
     docs = spark.createDataFrame([(1, "CC-BY, cc by! All rights  reserved"), (2, None), (2, None), (3, "released under the new MIT license")], SCHEMA)
     found = sorted(licences.scan(docs).collect(), key=lambda r: r["doc_id"])
