@@ -17,11 +17,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=1)
-def _bytes() -> tuple[np.ndarray, np.ndarray]:
-    """A random number for each byte, capital letters like small ones, and which bytes are blanks."""
+@lru_cache(maxsize=2)
+def _bytes(fold: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A random number for each byte, with ``fold`` capital letters like small ones, and which bytes are blanks."""
     values = np.random.default_rng(11).integers(1, 2 ** 63, 256, dtype=np.uint64)
-    values[65:91] = values[97:123]
+    if fold:
+        values[65:91] = values[97:123]
     return values, np.isin(np.arange(256), _BLANKS)
 
 
@@ -34,10 +35,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def word_hashes(texts: list[bytes]) -> list[np.ndarray]:
-    """Hashes of the words of each text: runs without blanks, A-Z read as a-z."""
+def word_hashes(texts: list[bytes], fold: bool = True) -> list[np.ndarray]:
+    """Hashes of the words of each text: runs without blanks, with ``fold`` A-Z read as a-z."""
     data = np.frombuffer(b"\n".join([b"", *texts, b""]), dtype=np.uint8)
-    values, blank = _bytes()
+    values, blank = _bytes(fold)
     up, down = _powers(max(SLICE_BYTES + 2, 1 << len(data).bit_length()))
     outside = blank[data]
     edges = np.flatnonzero(outside[1:] != outside[:-1]) + 1
