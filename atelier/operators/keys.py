@@ -46,15 +46,24 @@ def dense_keys(df: DataFrame, order_cols, start: int, key_col: str) -> DataFrame
     checkpoint_dir(spark)
     ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    ranged = ranged.checkpoint(eager=True)
+    return running_ids(ranged.checkpoint(eager=True), start, key_col)
+
+
+def running_ids(stored: DataFrame, start: int, id_col: str, new=None) -> DataFrame:
+    """Number rows from ``start`` + 1 on without gaps, by running totals over the partitions they were stored from.
+
+    ``_mid`` holds ``monotonically_increasing_id`` from when the rows were stored.  With ``new``, only rows where it
+    holds are numbered; they must come first in each partition.  The others keep their id.
+    """
     part, local = _parts(F.col("_mid"))
-    ranged = ranged.withColumn("_part", part).withColumn("_local", local)
-    counts = ranged.groupBy("_part").count()
+    stored = stored.withColumn("_part", part)
+    counts = (stored if new is None else stored.filter(new)).groupBy("_part").count()
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_base"))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(key_col, F.lit(int(start)) + F.col("_base") + F.col("_local") + 1)
-            .drop("_mid", "_part", "_local", "_base"))
+    number = F.lit(int(start)) + F.col("_base") + local + 1
+    return (stored.join(F.broadcast(offsets), "_part", "left")
+            .withColumn(id_col, number if new is None else F.when(new, number).otherwise(F.col(id_col)))
+            .drop("_mid", "_part", "_base"))
 
 
 def max_id(df: DataFrame, id_col: str) -> int:

@@ -96,20 +96,22 @@ def dated(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("order_created_date").isNotNull())
 
 
-def customer_report(orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+def customer_report(orders: DataFrame, customers: DataFrame | None = None, newest: str | None = None) -> DataFrame:
     """The report over enriched order rows (see :func:`star`).
 
     Customer columns come from ``customers`` (source_id, customer_id and the four
     attributes) joined after aggregating, or, when it is None, from the order rows
-    themselves, where they are the same on every row of a customer.
+    themselves, where they are the same on every row of a customer.  With ``newest``, a load time column,
+    each group also has its largest value.
     """
-    aggs = [*_measure_aggs(), _top_category()]
+    extra = [newest] if newest else []
+    aggs = [*_measure_aggs(), _top_category(), *[F.max(c).alias(c) for c in extra]]
     if customers is None:
         aggs += [F.min(c).alias(c) for c in CUSTOMER_ATTRS]
     g = dated(orders).groupBy(*REPORT_KEY).agg(*aggs).join(top_craftsman(orders), REPORT_KEY)
     if customers is not None:
         g = g.join(customers.select("source_id", "customer_id", *CUSTOMER_ATTRS), ["source_id", "customer_id"])
-    return _finish(g).select(*REPORT_COLS)
+    return _finish(g).select(*REPORT_COLS, *extra)
 
 
 CRAFTSMAN_ATTRS = ["craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
@@ -233,20 +235,23 @@ def quarantine_split(report: DataFrame):
     return report.filter(~bad), report.filter(bad)
 
 
-def quarantine_rows(report: DataFrame, orders: DataFrame) -> DataFrame:
-    """What the refresh holds back, with reasons.
+def held_groups(report: DataFrame) -> DataFrame:
+    """Report groups with NULL customer_name, customer_address or customer_birthday.
 
-    Report groups with NULL customer_name, customer_address or customer_birthday
-    (null_columns lists them comma-separated, in that order; orders = the group's
-    count), plus per (source_id, customer_id) the orders without a creation date
-    (report_period NULL, null_columns 'order_created_date').
+    ``null_columns`` lists them comma-separated, in that order; ``orders`` is the group's count.
     """
     names = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_CUSTOMER_ATTRS])
     _, held = quarantine_split(report)
-    groups = held.select("source_id", "customer_id", "report_period", names.alias("null_columns"),
-                         F.col("count_order").alias("orders"))
-    undated = (orders.filter(F.col("order_created_date").isNull()).groupBy("source_id", "customer_id")
-               .agg(F.count(F.lit(1)).alias("orders"))
-               .select("source_id", "customer_id", F.lit(None).cast("string").alias("report_period"),
-                       F.lit("order_created_date").alias("null_columns"), "orders"))
-    return groups.unionByName(undated)
+    return held.select("source_id", "customer_id", "report_period", names.alias("null_columns"), F.col("count_order").alias("orders"))
+
+
+def held_undated(counts: DataFrame) -> DataFrame:
+    """Customers' counts of orders without a creation date, in the shape of :func:`held_groups`."""
+    return counts.select("source_id", "customer_id", F.lit(None).cast("string").alias("report_period"),
+                         F.lit("order_created_date").alias("null_columns"), "orders")
+
+
+def quarantine_rows(report: DataFrame, orders: DataFrame) -> DataFrame:
+    """What the refresh holds back, with reasons: report groups and, by customer, orders without a creation date."""
+    undated = orders.filter(F.col("order_created_date").isNull()).groupBy("source_id", "customer_id").agg(F.count(F.lit(1)).alias("orders"))
+    return held_groups(report).unionByName(held_undated(undated))

@@ -7,7 +7,8 @@ history, because a median or a favourite cannot be merged from earlier results.
 New groups are inserted with fresh ids, known groups overwritten in place, and
 groups lacking a required customer column are held back in a quarantine table.
 The mark is appended last, in its own commit, so a refresh that stops before it
-simply runs again and converges to the same mart.
+simply runs again and converges to the same mart.  Mart and quarantine are kept by
+month, and only months with touched groups are written.
 """
 
 import datetime as dt
@@ -19,7 +20,8 @@ from atelier.functions import report_period
 from atelier.functions.dates import timestamp_literal
 from atelier.operators import report
 from atelier.operators.upsert import upsert
-from atelier.plans.warehouse import Warehouse
+from atelier.plans.storage import UNDATED
+from atelier.plans.warehouse import Warehouse, changed_rows, matching
 from atelier.schemas import REPORT_COLS, REPORT_KEY
 from atelier.session import stored
 
@@ -59,13 +61,17 @@ def facts_of(wh: Warehouse, orders: DataFrame | None) -> DataFrame:
 
 
 def facts_of_groups(wh: Warehouse, groups: DataFrame) -> DataFrame:
-    """The fact rows of the given dated report groups, taken before the star's joins."""
+    """The fact rows of the given dated report groups, taken before the star's joins; only their months are read."""
     keys = groups.filter(F.col("report_period").isNotNull()).select(*REPORT_KEY)
-    fact = wh.table("f_order")
+    fact = wh.rows_of("f_order", _months(keys))
     with_period = fact.withColumn("report_period", report_period("order_created_date"))
     return with_period.join(keys, REPORT_KEY, "left_semi").select(*fact.columns)
 
 
+def _months(groups: DataFrame) -> list[str]:
+    return [r[0] or UNDATED for r in groups.select("report_period").distinct().collect()]
+
+
 def delta(star: DataFrame, mark) -> DataFrame:
     """Star rows with any of their four load times strictly after ``mark``."""
     return star.filter(F.col("max_load_dttm") > timestamp_literal(mark))
@@ -110,14 +116,14 @@ def changed_groups(star: DataFrame, mark) -> DataFrame:
             .agg(F.max("max_load_dttm").alias("max_load_dttm")))
 
 
-def recompute(wh: Warehouse, groups: DataFrame | None, as_of) -> DataFrame:
+def recompute(wh: Warehouse, groups: DataFrame | None, as_of, newest: str | None = None) -> DataFrame:
     """Report rows of ``groups`` (dated ones) from their full history; all groups when None."""
     fact = None if groups is None else facts_of_groups(wh, groups)
-    return report.customer_report(warehouse_star(wh, as_of, fact=fact), customers=mart_customers(wh))
+    return report.customer_report(warehouse_star(wh, as_of, fact=fact), customers=mart_customers(wh), newest=newest)
 
 
 def refresh(wh: Warehouse, run_ts, as_of) -> dict:
-    """One incremental refresh.  Returns {'mark', 'new_mark', 'changes' (path or None)}.
+    """One incremental refresh.  Returns {'mark', 'new_mark', 'changes' (the parts written or None)}.
 
     Rejects a ``run_ts`` not later than the current mark before writing anything.
     An empty delta writes nothing and appends no mark.
@@ -132,40 +138,58 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     """The mart and quarantine part of :func:`refresh`, committed together; the mark is not appended."""
     mark = current_mark(wh)
     run_ts = require_after(mark, run_ts)
-    star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
-    groups = stored(changed_groups(star, mark), "changed-groups")
-    new_mark = groups.agg(F.max("max_load_dttm").alias("m")).first()["m"]
+    base = wh.store.snapshot()["seq"]
+    groups = None
+    if mark != DEFAULT_MARK:
+        star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
+        groups = stored(changed_groups(star, mark), "changed-groups")
+        if groups.isEmpty():
+            return {"mark": mark, "new_mark": None, "changes": None}
+    # With an empty log every order is in the delta, so all groups are computed without looking for changed ones.
+    # The recomputed rows feed the mart, the quarantine and the new mark; they are written (one row
+    # for each touched group), so the star is joined and aggregated once.
+    fresh = stored(recompute(wh, groups, as_of, newest="max_load_dttm"), "recomputed")
+    undated = stored(undated_orders(wh, groups, as_of), "undated")
+    new_mark = (fresh.select("max_load_dttm") if groups is None else groups.select("max_load_dttm")).union(
+        undated.select("max_load_dttm")).agg(F.max("max_load_dttm")).first()[0]
     if new_mark is None:
         return {"mark": mark, "new_mark": None, "changes": None}
-    # With an empty log every order is in the delta: rebuild without narrowing the star.
-    # The recomputed rows feed the mart merge, the hold-back filter and the
-    # quarantine; they are written (one row per touched group) so the star is
-    # joined and aggregated once.
-    fresh = stored(recompute(wh, None if mark == DEFAULT_MARK else groups, as_of), "recomputed")
+    fresh = fresh.drop("max_load_dttm")
+    version, written = wh.write_changes(MART, _mart_changes(wh, fresh, run_ts), "id")
+    quarantine = _quarantine(wh, groups, fresh, undated)
+    wh.store.commit({MART: version, QUARANTINE: quarantine}, {"step": "refresh", "run_ts": str(run_ts)}, base=base)
+    return {"mark": mark, "new_mark": new_mark, "changes": written}
+
+
+def _mart_changes(wh: Warehouse, fresh: DataFrame, run_ts) -> DataFrame:
+    """What the recomputed rows change in the mart; rows that now lack a required customer column leave it."""
     writable, held = report.quarantine_split(fresh)
-    merged = upsert(wh.table(MART), writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts,
-                    id_col="id", touch="always", start=wh.max_id(MART, "id"))
-    merged = merged.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    quarantine = _quarantine(wh, as_of, groups, fresh)
-    written = {MART: wh.store.write(MART, merged), QUARANTINE: wh.store.write(QUARANTINE, quarantine)}
-    wh.store.commit(written, {"step": "refresh", "run_ts": str(run_ts)})
-    return {"mark": mark, "new_mark": new_mark, "changes": written[MART]}
-
-
-def _quarantine(wh: Warehouse, as_of, groups: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The quarantine table after the refresh: old entries of untouched groups plus
-    the held-back rows of touched ones."""
-    touched_customers = groups.filter(F.col("report_period").isNull()).select("source_id", "customer_id")
-    undated_facts = (wh.table("f_order").filter(F.col("order_created_date").isNull())
-                     .join(touched_customers, ["source_id", "customer_id"], "left_semi"))
-    undated = warehouse_star(wh, as_of, fact=undated_facts)
-    new = report.quarantine_rows(fresh, undated)
-    old = wh.table(QUARANTINE)
-    old_groups = (old.filter(F.col("report_period").isNotNull())
-                  .join(groups.filter(F.col("report_period").isNotNull()).select(*REPORT_KEY), REPORT_KEY, "left_anti"))
-    old_undated = (old.filter(F.col("report_period").isNull())
-                   .join(touched_customers, ["source_id", "customer_id"], "left_anti"))
-    return old_groups.unionByName(old_undated).unionByName(new)
+    known = matching(wh.rows_of(MART, _months(fresh)), fresh, {k: k for k in REPORT_KEY})
+    kept = known.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    merged = upsert(kept, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts, id_col="id", touch="always", start=0)
+    gone = known.join(held.select(*REPORT_KEY), REPORT_KEY, "left_semi").withColumn("_action", F.lit("delete"))
+    return changed_rows(merged.unionByName(gone))
+
+
+def undated_orders(wh: Warehouse, groups: DataFrame | None, as_of) -> DataFrame:
+    """Orders without a creation date of the touched customers (of all for None), counted by customer."""
+    fact = wh.rows_of("f_order", [UNDATED])
+    if groups is not None:
+        customers = groups.filter(F.col("report_period").isNull()).select("source_id", "customer_id")
+        fact = fact.join(customers, ["source_id", "customer_id"], "left_semi")
+    return (warehouse_star(wh, as_of, fact=fact).groupBy("source_id", "customer_id")
+            .agg(F.count(F.lit(1)).alias("orders"), F.max("max_load_dttm").alias("max_load_dttm")))
+
+
+def _quarantine(wh: Warehouse, groups: DataFrame | None, fresh: DataFrame, undated: DataFrame) -> dict:
+    """The quarantine's next version: in touched months, entries of untouched groups and the held-back rows of touched ones."""
+    new = report.held_groups(fresh).unionByName(report.held_undated(undated))
+    months = None if groups is None else _months(groups)
+    if months is not None:
+        same = [F.col(f"old.{k}").eqNullSafe(F.col(f"touched.{k}")) for k in REPORT_KEY]
+        new = wh.rows_of(QUARANTINE, months).alias("old").join(groups.alias("touched"), same, "left_anti").unionByName(new)
+    written = wh.store.write_parts(QUARANTINE, new, wh.part(QUARANTINE))
+    return written if months is None else wh.store.with_parts(QUARANTINE, months, written)
 
 
 def append_mark(wh: Warehouse, mark) -> None:
@@ -175,14 +199,9 @@ def append_mark(wh: Warehouse, mark) -> None:
     wh.store.append(LOG, row, {"step": "mark", "mark": str(mark)})
 
 
-def changes(wh: Warehouse, path: str | None) -> DataFrame:
+def changes(wh: Warehouse, written: dict | None) -> DataFrame:
     """Rows a refresh inserted or updated, without id, with action 'insert' or 'update'."""
-    if path is None:
-        return wh.spark.createDataFrame([], "customer_id long").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in wh.table(MART).drop("id").schema],
-            F.lit(None).cast("string").alias("action")).limit(0)
-    written = wh.written(path, MART)
-    return (written.filter(F.col("_action").isin("insert", "update"))
+    return (wh.written(written or {}, MART).filter(F.col("_action").isin("insert", "update"))
             .select(*REPORT_COLS, F.col("_action").alias("action")))
 
 
@@ -274,6 +293,6 @@ def update_candidates(wh: Warehouse, as_of) -> DataFrame:
     return recompute(wh, delta_groups(wh, as_of, True), as_of)
 
 
-def written_rows(wh: Warehouse, path: str, action: str) -> DataFrame:
+def written_rows(wh: Warehouse, path: dict, action: str) -> DataFrame:
     """Mart rows a refresh wrote with the given action ('insert' or 'update'), ids included."""
     return wh.written(path, MART).filter(F.col("_action") == action).drop("_action")

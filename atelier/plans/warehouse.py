@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from atelier.functions.dates import timestamp_literal
+from atelier.functions.dates import report_period, timestamp_literal
 from atelier.operators.checks import IntegrityError, all_orphans, raise_if_any, raise_if_any_of
+from atelier.operators.keys import running_ids
 from atelier.operators.report import ENRICHED_COLS, derive
 from atelier.operators.upsert import upsert
-from atelier.plans.storage import TableStore
+from atelier.plans.storage import UNDATED, TableStore
 from atelier.schemas import (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, LOAD_LOG, MART,
                              QUARANTINE)
 from atelier.session import stored
@@ -31,6 +32,16 @@ TABLES = {
     "report_quarantine": QUARANTINE,
 }
 
+# What each table is stored by: orders and report rows by month, members by source system.
+PART_BY = {
+    "d_craftsman": "source_id",
+    "d_customer": "source_id",
+    "d_product": "source_id",
+    "f_order": "order_created_date",
+    "customer_report_datamart": "report_period",
+    "report_quarantine": "report_period",
+}
+
 # How a match restamps load_dttm, per dimension, in each profile.  'documented'
 # restamps only changed rows; 'as_written' keeps the original scripts' choices.
 TOUCH = {
@@ -56,9 +67,9 @@ class Warehouse:
         Tables that already exist are left alone unless ``reset`` is given; a reset
         commits new empty versions and leaves earlier versions readable by commit.
         """
-        names = [n for n in TABLES if reset or not self.store.version(n)]
+        names = [n for n in TABLES if reset or self.store.version(n) is None]
         if names:
-            written = {n: self.store.write(n, self.spark.createDataFrame([], TABLES[n])) for n in names}
+            written = {n: {} if n in PART_BY else self.store.write(n, self.spark.createDataFrame([], TABLES[n])) for n in names}
             self.store.commit(written, {"step": "init", "reset": reset})
         return self
 
@@ -78,10 +89,41 @@ class Warehouse:
         from atelier.operators.keys import max_id
         return max_id(self.table(name), id_col) if self.store.version(name) else 0
 
-    def written(self, path: str, name: str) -> DataFrame:
-        """A written version with its ``_action`` column (what the load did to each row)."""
+    def part(self, name: str):
+        """The part of the table that a row belongs to."""
+        by = PART_BY[name]
+        return F.coalesce(report_period(by) if by.endswith("_date") else F.col(by), F.lit(UNDATED))
+
+    def rows_of(self, name: str, parts) -> DataFrame:
+        """The table's rows in ``parts``; the folders of other parts are not read."""
+        return self.store.read(name, TABLES[name], self.store.parts(name, set(parts)))
+
+    def write_changes(self, name: str, changes: DataFrame, id_col: str) -> tuple[dict, dict]:
+        """Write the parts of a table that ``changes`` touch, not yet committed.
+
+        ``changes`` is a stored table of new rows ('insert'), new values of rows ('update') and removed ones
+        ('delete'), named by ``_action``.  New rows are numbered after the largest id without gaps.  Returns
+        the table's next version and the parts written, whose rows keep their ``_action``.
+        """
+        touched = [r[0] for r in changes.select(self.part(name)).distinct().collect()]
+        if not touched:
+            return self.store.parts(name), {}
+        rows = running_ids(changes, self.max_id(name, id_col), id_col, new=F.col("_action") == "insert")
+        old = self.rows_of(name, touched).join(changes.filter("_action <> 'insert'").select(id_col), id_col, "left_anti")
+        rows = rows.filter("_action <> 'delete'").unionByName(old.withColumn("_action", F.lit("kept")))
+        written = self.store.write_parts(name, rows, self.part(name))
+        return self.store.with_parts(name, touched, written), written
+
+    def written(self, version, name: str) -> DataFrame:
+        """Rows of written parts with their ``_action`` column (what the load did to each row)."""
         schema = T.StructType(TABLES[name].fields + [T.StructField("_action", T.StringType())])
-        return self.spark.read.schema(schema).parquet(path)
+        return self.store.read(name, schema, version)
+
+
+def changed_rows(merged: DataFrame) -> DataFrame:
+    """The inserted, updated and deleted rows of a merge, stored, new ones first in each partition."""
+    changed = merged.filter(F.col("_action").isin("insert", "update", "delete")).sortWithinPartitions(F.col("_action") != "insert")
+    return stored(changed.withColumn("_mid", F.monotonically_increasing_id()), "changes")
 
 
 def dimension_batch(staged: DataFrame, dimension: str) -> DataFrame:
@@ -146,9 +188,12 @@ def merge_dimension(target: DataFrame, batch: DataFrame, dimension: str, run_ts,
                   key_map={id_col: ext}, start=start)
 
 
-def merge_fact(target: DataFrame, batch: DataFrame, run_ts, touch: str = "on_change",
-               start: int | None = None) -> DataFrame:
-    return upsert(target, batch, FACT_KEY, FACT_UPDATES, run_ts, id_col="id", touch=touch, start=start)
+def matching(target: DataFrame, batch: DataFrame, keys: dict) -> DataFrame:
+    """Rows of ``target`` that ``batch`` mentions; ``keys`` maps batch columns to the target's.
+
+    A small batch is broadcast to the table, which then is not shuffled.
+    """
+    return target.join(batch.select(*[F.col(k).alias(v) for k, v in keys.items()]), list(keys.values()), "left_semi")
 
 
 def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "documented",
@@ -157,40 +202,46 @@ def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "do
 
     The batches of ``dimensions`` are checked before anything is written (unless
     ``checked`` says the caller already did); a key with two different member rows
-    fails the whole load.  The new versions become current in one commit.  Returns
-    {table: written version path}.
+    fails the whole load.  Only parts with new or changed members are written, and become current in one
+    commit; a load that changes nothing writes nothing.  Returns {table: written parts}.
     """
     if not checked:
         raise_if_any_of(batch_checks(staged, dimensions))
-    batches = {dim: dimension_batch(staged, dim) for dim in dimensions}
-    written = {}
-    for dim, rows in batches.items():
-        table = DIMENSIONS[dim][0]
-        merged = merge_dimension(wh.table(table), rows, dim, run_ts, TOUCH[profile][dim],
-                                 start=wh.max_id(table, DIMENSIONS[dim][1]))
-        written[table] = wh.store.write(table, merged)
-    wh.store.commit(written, {"step": "dimensions", "run_ts": str(run_ts)})
+    base, version, written = wh.store.snapshot()["seq"], {}, {}
+    for dim in dimensions:
+        table, id_col, _, _ = DIMENSIONS[dim]
+        rows = dimension_batch(staged, dim)
+        known = matching(wh.table(table), rows, {"source_id": "source_id", id_col: id_col.replace("_id", "_ext_id")})
+        changes = changed_rows(merge_dimension(known, rows, dim, run_ts, TOUCH[profile][dim], start=0))
+        version[table], written[table] = wh.write_changes(table, changes, id_col)
+    if any(written.values()):
+        wh.store.commit(version, {"step": "dimensions", "run_ts": str(run_ts)}, base=base)
     return written
 
 
-def load_fact(wh: Warehouse, staged: DataFrame, run_ts, checked: bool = False) -> dict:
+def load_fact(wh: Warehouse, staged: DataFrame, run_ts, checked: bool = False, members: bool = True, progress: dict | None = None) -> dict:
     """Upsert the order fact after the dimensions.
 
     Checks first that the batch's order keys are unambiguous (unless ``checked`` says
-    the caller ran all :func:`batch_checks` on the same feed) and that every order
-    finds its customer, craftsman and product by (source_id, external id).
+    the caller ran all :func:`batch_checks` on the same feed) and, unless ``members`` is false, that
+    every order finds its customer, craftsman and product by (source_id, external id).
+    Only months with new or changed orders are written.  ``progress`` is committed with them.
     """
     if not checked:
         raise_if_any_of(batch_checks(staged, ("order",)))
     # With every member and order key unambiguous, each staged row is a different
     # order, so the narrowed rows are unique by key without another pass.
     rows = fact_rows(staged) if checked else fact_batch(staged)
-    orphans = all_orphans(rows, wh.table("d_customer"), wh.table("d_craftsman"), wh.table("d_product"))
-    raise_if_any(orphans, "orders without a dimension member")
-    merged = merge_fact(wh.table("f_order"), rows, run_ts, start=wh.max_id("f_order", "id"))
-    written = {"f_order": wh.store.write("f_order", merged)}
-    wh.store.commit(written, {"step": "fact", "run_ts": str(run_ts)})
-    return written
+    base = wh.store.snapshot()["seq"]
+    if members:
+        orphans = all_orphans(rows, wh.table("d_customer"), wh.table("d_craftsman"), wh.table("d_product"))
+        raise_if_any(orphans, "orders without a dimension member")
+    known = matching(wh.table("f_order"), rows, {k: k for k in FACT_KEY})
+    changes = changed_rows(upsert(known, rows, FACT_KEY, FACT_UPDATES, run_ts, id_col="id", start=0))
+    version, written = wh.write_changes("f_order", changes, "id")
+    if written or progress:
+        wh.store.commit({"f_order": version}, {"step": "fact", "run_ts": str(run_ts)}, progress, base)
+    return {"f_order": written}
 
 
 def single_load_star(staged: DataFrame, as_of, extra_cols=()) -> DataFrame:
@@ -211,7 +262,7 @@ def single_load_star(staged: DataFrame, as_of, extra_cols=()) -> DataFrame:
 
 
 __all__ = ["Warehouse", "TABLES", "load_dimensions", "load_fact", "single_load_star", "dimension_batch",
-           "fact_batch", "merge_dimension", "merge_fact", "IntegrityError"]
+           "fact_batch", "merge_dimension", "IntegrityError"]
 
 
 # -- the original scripts' merges -------------------------------------------
