@@ -526,41 +526,43 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- streaming jobs ------------------------------------------------------------
-def _stream_store(spark: SparkSession, purpose: str):
+# Each keeps its tables and progress below ``store_root`` and goes on from there when called again; by
+# default it starts anew below the shared checkpoint folder.
+def _stream_store(spark: SparkSession, purpose: str, store_root: str | None):
     from atelier.plans.warehouse import Warehouse
     from atelier.session import scratch_root
-    root = scratch_root(spark, purpose)
+    root = store_root or scratch_root(spark, purpose)
     return Warehouse(spark, root), f"{root}/_stream_checkpoint"
 
 
-def stream_staging(spark: SparkSession, root: str) -> DataFrame:
+def stream_staging(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Stage the order tables as streams; the staged rows written once all have arrived."""
     from atelier.streaming import feeds
-    wh, ckpt = _stream_store(spark, "stream-staging")
+    wh, ckpt = _stream_store(spark, "stream-staging", store_root)
     feeds.run(feeds.staged_stream(spark, root), feeds.append_staged(wh), ckpt)
     return feeds.staged_table(wh)
 
 
-def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Maintain dimensions and the order fact from streamed orders; the final fact table."""
     from atelier.streaming import feeds
-    wh, ckpt = _stream_store(spark, "stream-fact")
-    feeds.run(feeds.staged_stream(spark, root), feeds.upsert_fact(wh), ckpt)
+    wh, ckpt = _stream_store(spark, "stream-fact", store_root)
+    feeds.run(feeds.staged_stream(spark, root, distinct=False), feeds.upsert_fact(wh), ckpt)
     return wh.table("f_order")
 
 
-def stream_customer_report(spark: SparkSession, root: str) -> DataFrame:
+def stream_customer_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Keep the report mart current as orders stream in; the final mart."""
     from atelier.streaming import feeds
-    wh, ckpt = _stream_store(spark, "stream-report")
-    feeds.run(feeds.staged_stream(spark, root), feeds.refresh_report(wh, AS_OF), ckpt)
+    wh, ckpt = _stream_store(spark, "stream-report", store_root)
+    feeds.run(feeds.staged_stream(spark, root, distinct=False), feeds.refresh_report(wh, AS_OF), ckpt)
     return wh.table("customer_report_datamart")
 
 
-def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_status_counts(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Running staged-order counts per source and status, after all rows have arrived."""
     from atelier.streaming import feeds
-    wh, ckpt = _stream_store(spark, "stream-status")
+    wh, ckpt = _stream_store(spark, "stream-status", store_root)
     feeds.run(feeds.status_counts_stream(feeds.staged_stream(spark, root)), feeds.count_statuses(wh), ckpt,
               output_mode="complete")
     return feeds.status_table(wh)

@@ -4,7 +4,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from atelier.schemas import SOURCE_SCHEMAS
+from atelier.schemas import ORDER_TABLES, SOURCE_SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,12 @@ def read_sources(spark: SparkSession, root: str) -> SourceTables:
                            for name, schema in SOURCE_SCHEMAS.items()})
 
 
+def read_members(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The source tables below ``root`` that list members, by name, read with their declared schemas."""
+    return {name: spark.read.schema(schema).parquet(table_path(root, name)) for name, schema in SOURCE_SCHEMAS.items()
+            if name not in ORDER_TABLES}
+
+
 def _compared(spark: SparkSession, root: str) -> list[tuple]:
     """(table, column, declared type, found type, equal) of every source column, from the file footers."""
     rows = []

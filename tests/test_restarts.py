@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from atelier.operators.checks import IntegrityError
 from atelier.plans.pipeline import load, run_batch
+from atelier.plans.storage import CommitConflict
 from atelier.plans.warehouse import Warehouse, load_dimensions
+from atelier.schemas import ORDER_TABLES
 from atelier.session import scratch_root
 from atelier.sources import read_sources
 from atelier.sources.conform import stage
@@ -63,3 +65,53 @@ def test_sources_with_other_columns_stop_before_staging(spark):
     fx.sources(spark, []).ext_customers.withColumn("customer_id", F.lit("1")).write.mode("overwrite").parquet(f"{root}/ext_customers.parquet")
     with pytest.raises(ValueError, match="ext_customers.customer_id"):
         read_sources(spark, root)
+
+
+def _deliver(spark, tables, root, first):
+    """Adds one delivery of the order tables: orders before March 2023, or all others."""
+    for name, df in tables.items():
+        early = F.coalesce(F.col("order_created_date") < "2023-03-01", F.lit(False)) if name in ORDER_TABLES else F.lit(first)
+        df.filter(early if first else ~early).coalesce(1).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+
+def test_four_streams_stopped_in_a_load_go_on_without_loss_or_repeats(spark, sf0001):
+    root, checkpoints = scratch_root(spark, "deliveries"), scratch_root(spark, "checkpoints")
+    wh, tables = Warehouse(spark, scratch_root(spark, "four-streams")), read_sources(spark, sf0001)
+    sink = feeds.upsert_orders(wh)
+
+    def stop_after_commit(batch, batch_id):
+        sink(batch, batch_id)
+        raise RuntimeError("stopped between the table's commit and the stream's")
+
+    _deliver(spark, tables, root, True)
+    with pytest.raises(Exception, match="stopped between"):
+        feeds.feed_orders(wh, root, sf0001, checkpoints, stop_after_commit)
+    early = {r["id"]: r["order_id"] for r in wh.table("f_order").collect()}
+    assert len(wh.store.snapshot()["progress"]) == 4
+    _deliver(spark, tables, root, False)
+    feeds.feed_orders(wh, root, sf0001, checkpoints)
+    rows = wh.table("f_order").collect()
+    orders = {r["id"]: r["order_id"] for r in rows}
+    assert len(orders) == len(rows) and early.items() <= orders.items()
+    assert max(orders) == len(rows)          # no gaps
+    assert {(r["source_id"], r["order_id"]) for r in rows} == {tuple(r) for r in stage(tables).select("source_id", "order_id").collect()}
+
+
+def test_a_load_leaves_the_files_of_other_months_alone(spark):
+    wh = Warehouse(spark, scratch_root(spark, "months"))
+    run_batch(wh, fx.sources(spark, fx.BATCH1_WIDE, fx.BATCH1_SPLIT), dt.datetime(2024, 1, 1), dt.date(2024, 1, 1))
+    before = wh.store.snapshot()["tables"]
+    run_batch(wh, fx.sources(spark, fx.BATCH2_WIDE, fx.BATCH1_SPLIT), dt.datetime(2024, 1, 2), dt.date(2024, 1, 1))
+    after = wh.store.snapshot()["tables"]
+    for table in ("f_order", "customer_report_datamart"):
+        changed = {m for m in after[table] if after[table][m] != before[table].get(m)}
+        assert set(after[table]) == {"2023-01", "2023-02", "2023-03"} and changed == {"2023-01", "2023-03"}
+    assert all(after[t] == before[t] for t in ("d_customer", "d_craftsman", "d_product"))
+
+
+def test_a_commit_based_on_an_old_state_fails(spark):
+    store = Warehouse(spark, scratch_root(spark, "conflict")).store
+    store.commit({"a": "x"}, base=0)
+    with pytest.raises(CommitConflict):
+        store.commit({"a": "y"}, base=0)
+    assert store.version("a") == "x"
