@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.operators import keys, report
+from atelier.operators import history, keys, report
 from atelier.operators import profile as profiling
 from atelier.operators import sketches
 from atelier.session import stored
@@ -177,6 +177,16 @@ def monthly_platform_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- approximate answers ----------------------------------------------------
+def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
+    """First and latest order month, active months and total spend of each customer."""
+    return history.customer_lifetime(_star(spark, root))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by first order month: how many order again in each later month, and their spend."""
+    return history.customer_retention(report.order_measures(_star(spark, root)))
+
+
 def approx_median_completion(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_median_completion(_star(spark, root))
 
@@ -467,6 +477,43 @@ FROM r GROUP BY 1, 2
 """
 
 
+AUDITED_LOAD_SQL = f"""
+WITH {_STAGED},
+bad AS (SELECT * FROM ({CHECK_UNIQUE_SQL.replace('WITH ' + _STAGED, '')})),
+delivered AS (SELECT '1' AS source_id, order_id FROM craft_market_wide UNION SELECT '2', order_id FROM craft_market_orders_customers
+              UNION SELECT '3', order_id FROM craft_market_orders UNION SELECT '4', order_id FROM craft_products_orders),
+outcome AS (SELECT DISTINCT source_id, order_id, CASE
+    WHEN EXISTS (SELECT 1 FROM bad b WHERE b.source_id = s.source_id AND (b.table_name, b.ext_id) IN (
+        ('d_customer', s.customer_id), ('d_craftsman', s.craftsman_id), ('d_product', s.product_id), ('f_order', s.order_id)))
+        THEN 'conflicting'
+    WHEN order_created_date IS NULL THEN 'undated'
+    WHEN customer_name IS NULL OR customer_address IS NULL OR customer_birthday IS NULL THEN 'held' ELSE 'reported' END AS outcome
+    FROM staged s)
+SELECT d.source_id, count(*) AS delivered_orders, count(*) FILTER (outcome IS NULL) AS rejected_orders,
+       count(*) FILTER (outcome = 'conflicting') AS conflicting_orders, count(*) FILTER (outcome = 'undated') AS undated_orders,
+       count(*) FILTER (outcome = 'held') AS held_orders, count(*) FILTER (outcome = 'reported') AS reported_orders
+FROM delivered d LEFT JOIN outcome o USING (source_id, order_id) GROUP BY 1
+"""
+
+CUSTOMER_LIFETIME_SQL = f"""
+WITH {_STAR_CTES}
+SELECT source_id, customer_id, min(report_period) AS first_period, max(report_period) AS latest_period,
+       count(DISTINCT report_period) AS months_active, CAST(sum(product_price) AS DECIMAL(25,2)) AS customer_money
+FROM star WHERE order_created_date IS NOT NULL GROUP BY 1, 2
+"""
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH {_STAR_CTES},
+r AS (SELECT source_id, customer_id, date_trunc('month', order_created_date) AS month, sum(product_price) AS money
+      FROM star WHERE order_created_date IS NOT NULL GROUP BY 1, 2, 3),
+f AS (SELECT *, min(month) OVER (PARTITION BY source_id, customer_id) AS first FROM r),
+size AS (SELECT source_id, first, count(DISTINCT customer_id) AS cohort_customers FROM f GROUP BY 1, 2)
+SELECT source_id, strftime(first, '%Y-%m') AS first_period, CAST(date_diff('month', first, month) AS INTEGER) AS months_since,
+       cohort_customers, count(*) AS customers, CAST(sum(money) AS DECIMAL(25,2)) AS customer_money
+FROM f JOIN size USING (source_id, first) GROUP BY source_id, first, month, cohort_customers
+"""
+
+
 # -- jobs over a written warehouse ------------------------------------------
 LOAD_TS = dt.datetime(2025, 1, 2, 12, 0, 0)  # load time of the one-load jobs below
 
@@ -510,6 +557,16 @@ def mart_full_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return wh.table("customer_report_datamart")
 
 
+def audited_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load everything once, setting bad rows aside; orders of each source by what became of them."""
+    from atelier.plans.audited import OUTCOMES, audit_table, audited_batch, load_summary
+    from atelier.plans.warehouse import Warehouse
+    from atelier.session import scratch_root
+    wh = Warehouse(spark, scratch_root(spark, "audited"))
+    audited_batch(wh, read_sources(spark, root), LOAD_TS, AS_OF)
+    return load_summary(audit_table(wh, OUTCOMES, LOAD_TS))
+
+
 def mart_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Money and order totals of the star against the rebuilt mart and its quarantine, per source."""
     from atelier.plans import refresh as refreshing

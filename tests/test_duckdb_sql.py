@@ -37,13 +37,16 @@ CASES = {
     "craftsman_report": jobs.CRAFTSMAN_REPORT_SQL,
     "mart_reconciliation": jobs.MART_RECONCILIATION_SQL,
     "check_not_null": jobs.CHECK_NOT_NULL_SQL,
+    "audited_load": jobs.AUDITED_LOAD_SQL,
+    "customer_lifetime": jobs.CUSTOMER_LIFETIME_SQL,
+    "customer_retention": jobs.CUSTOMER_RETENTION_SQL,
 }
 
 # Jobs over the star need a conflict-free feed; the odd tables have conflicting members.
 NEEDS_CLEAN_KEYS = {"orders_enriched", "order_measures", "median_completion_days", "status_counts",
                     "category_counts", "craftsman_counts", "top_category", "top_craftsman", "customer_report",
                     "customer_report_as_written", "report_quarantine", "monthly_platform_revenue",
-                    "craftsman_report", "mart_reconciliation", "check_not_null"}
+                    "craftsman_report", "mart_reconciliation", "check_not_null", "customer_lifetime", "customer_retention"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
