@@ -12,6 +12,7 @@ month, and only months with touched groups are written.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -155,8 +156,10 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     if new_mark is None:
         return {"mark": mark, "new_mark": None, "changes": None}
     fresh = fresh.drop("max_load_dttm")
-    version, written = wh.write_changes(MART, _mart_changes(wh, fresh, run_ts), "id")
-    quarantine = _quarantine(wh, groups, fresh, undated)
+    with ThreadPoolExecutor(1) as pool:          # the quarantine is written while the mart is merged
+        quarantine = pool.submit(_quarantine, wh, groups, fresh, undated)
+        version, written = wh.write_changes(MART, _mart_changes(wh, fresh, run_ts), "id")
+        quarantine = quarantine.result()
     wh.store.commit({MART: version, QUARANTINE: quarantine}, {"step": "refresh", "run_ts": str(run_ts)}, base=base)
     return {"mark": mark, "new_mark": new_mark, "changes": written}
 

@@ -7,6 +7,8 @@ checks its batch first and writes nothing when a key is ambiguous or a fact
 lacks a dimension member.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -207,13 +209,18 @@ def load_dimensions(wh: Warehouse, staged: DataFrame, run_ts, profile: str = "do
     """
     if not checked:
         raise_if_any_of(batch_checks(staged, dimensions))
-    base, version, written = wh.store.snapshot()["seq"], {}, {}
-    for dim in dimensions:
+    base = wh.store.snapshot()["seq"]
+
+    def merge(dim):
         table, id_col, _, _ = DIMENSIONS[dim]
         rows = dimension_batch(staged, dim)
         known = matching(wh.table(table), rows, {"source_id": "source_id", id_col: id_col.replace("_id", "_ext_id")})
-        changes = changed_rows(merge_dimension(known, rows, dim, run_ts, TOUCH[profile][dim], start=0))
-        version[table], written[table] = wh.write_changes(table, changes, id_col)
+        return table, wh.write_changes(table, changed_rows(merge_dimension(known, rows, dim, run_ts, TOUCH[profile][dim], start=0)), id_col)
+
+    # The dimensions don't depend on each other; their jobs share the cluster.
+    with ThreadPoolExecutor(len(dimensions)) as pool:
+        merged = dict(pool.map(merge, dimensions))
+    version, written = ({table: result[i] for table, result in merged.items()} for i in (0, 1))
     if any(written.values()):
         wh.store.commit(version, {"step": "dimensions", "run_ts": str(run_ts)}, base=base)
     return written
