@@ -27,19 +27,21 @@ def budgets(leaves: DataFrame, levels: list[str], share: float, epochs: int, wei
     """``leaves`` (``levels`` and ``tokens``) with ``budget``, which add up to ``share`` of all tokens.
 
     ``weights`` maps a node's path, a tuple of column values, to its weight among its siblings; others
-    weigh their tokens to the power ``temperature``. A leaf supplies its tokens at most ``epochs`` times.
+    weigh their tokens to the power ``temperature``. A leaf supplies its tokens at most ``epochs`` times, and nothing
+    if it or a node above it has no weight; what it leaves goes to its nearest relatives.
     """
+    on_path = lambda names: reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(levels, names, strict=False)))
+    barred = reduce(lambda a, b: a | b, (on_path(names) for names, weight in (weights or {}).items() if weight <= 0), F.lit(False))
+    leaves = leaves.withColumn("supply", F.when(barred, 0.0).otherwise(F.col("tokens") * float(epochs)))
     given = F.lit(None).cast("double")
     nodes = leaves.groupBy().agg(F.sum("tokens").alias("tokens")).select((F.col("tokens") * share).alias("budget"))
     for depth in range(1, len(levels) + 1):
         path, parent = levels[:depth], levels[:depth - 1]
         for names, weight in (weights or {}).items():
             if len(names) == depth:
-                same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(path, names, strict=True)))
-                given = F.when(same, F.lit(float(weight))).otherwise(given)
-        own = (leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-               .withColumn("weight", F.coalesce(given, F.pow("tokens", F.lit(temperature))))
-               .withColumn("supply", F.when(F.col("weight") > 0, F.col("tokens") * epochs).otherwise(0.0)).alias("own"))
+                given = F.when(on_path(names), F.lit(float(weight))).otherwise(given)
+        own = (leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"), F.sum("supply").alias("supply"))
+               .withColumn("weight", F.when(F.col("supply") > 0, F.coalesce(given, F.pow("tokens", F.lit(temperature)))).otherwise(0.0)).alias("own"))
         joined = reduce(lambda a, b: a & b, (F.col(f"own.{c}").eqNullSafe(F.col(f"up.{c}")) for c in parent), F.lit(True))
         own = own.join(nodes.alias("up"), joined).select("own.*", "up.budget")
         # Siblings in the order in which they run dry. The level to which all others can be filled is
@@ -59,12 +61,14 @@ def mix(docs: DataFrame, levels: dict[str, object], share: float = 1.0, epochs:
 
     ``levels`` names the tree's levels, outermost first, and gives each one's column. Null values form
     nodes of their own. A text counts as a token for every four bytes, at least one; null texts too.
-    Rows with equal ids and texts are taken or left together.
+    Rows with equal ids and texts are taken or left together. A column named ``epoch`` is replaced; an empty table stays empty.
     """
     names = [f"_level{i}" for i in range(len(levels))]
-    docs = docs.withColumns({f"_level{i}": c for i, c in enumerate(levels.values())})
     tokens = F.greatest(F.lit(1), F.coalesce(F.ceil(F.octet_length(text) / BYTES_PER_TOKEN), F.lit(1)))
-    light = stored(docs.select(*names, "doc_id", F.xxhash64(text).alias("_text"), tokens.alias("tokens")), "mixing")
+    # The row travels as one column, so its own column names are free.
+    docs = docs.select(F.struct(*(F.col(c) for c in docs.columns if c != "epoch")).alias("row"), *(c.alias(n) for n, c in zip(names, levels.values(), strict=True)),
+                       "doc_id", F.xxhash64(text).alias("_text"), tokens.alias("tokens"))
+    light = stored(docs.drop("row"), "mixing")
     leaves = budgets(light.groupBy(*names).agg(F.sum("tokens").alias("tokens")), names, share, epochs, weights, temperature)
     leaves = stored(leaves.withColumn("whole", F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int"))
                     .withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
@@ -87,10 +91,10 @@ def mix(docs: DataFrame, levels: dict[str, object], share: float = 1.0, epochs:
             .withColumn("upto", F.col("before") + F.sum("tokens").over(leaf.orderBy("place")))
             .groupBy(*names).agg(F.min(F.when(F.col("upto") >= F.col("rest"), F.col("place"))).alias("cut")))
     leaves = stored(leaves.alias("l").join(cuts.alias("c"), same("l", "c"), "left").select("l.*", "cut"), "mixing-cuts")
-    prefix = (F.col("rest") > 0) & (place("_own") <= F.col("cut"))
+    prefix = (F.col("rest") > 0) & (place("_text") <= F.col("cut"))
     taken = F.col("whole") + F.when(prefix, 1).otherwise(0)
-    return (docs.withColumn("_own", F.xxhash64(text)).alias("d").join(leaves.alias("l"), same("d", "l"))
-            .select("d.*", F.explode(F.when(taken > 0, F.sequence(F.lit(0), taken - 1))).alias("epoch")).drop(*names, "_own"))
+    return (docs.alias("d").join(leaves.alias("l"), same("d", "l"))
+            .select("row", F.explode(F.when(taken > 0, F.sequence(F.lit(0), taken - 1))).alias("epoch")).select("row.*", "epoch"))
 
 
 def document_levels() -> dict[str, object]:
