@@ -4,9 +4,10 @@ Each record is one gzip member, so a reader can start at any record. The reader
 member by member in small steps, takes the record's length from its Content-Length, and checks the
 digests. Pages whose payload was stored before are written as revisits that refer to the first one.
 
-Archives are ordinary ``.warc.gz`` files in any file system that Spark can write to.
+Archives have the format of ``.warc.gz`` files and lie in any file system that Spark can write to.
 """
 
+import gzip
 import re
 import zlib
 from hashlib import sha256
@@ -26,6 +27,9 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 8_000_000
 
 
+_EMPTY = gzip.compress(b"", mtime=0)
+
+
 def _record(page_id, url, payload: bytes, digest: str, refers_to, date: str) -> bytes:
     """One WARC record, uncompressed; a revisit keeps the HTTP headers but no payload."""
     revisit = refers_to is not None
@@ -52,11 +56,12 @@ def _members(date: str):
                 page_id, url, payload, digest, refers_to = (x.as_py() for x in row)
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)
                 member = packer.compress(_record(page_id, url, payload, digest, refers_to, date)) + packer.flush()
-                # The text writer ends each value with a zero byte. That is also a member's last byte
-                # (the top byte of its length) below 16 MB; after larger ones it is padding, which
-                # gzip readers skip.
+                # The text writer ends each value with a zero byte, which has to be the last one of a member: the top
+                # byte of its length. After members of 16 MB and more comes an empty one, whose length is zero.
+                if member[-1]:
+                    member += _EMPTY
                 out["archive"].append(archive)
-                out["member"].append(member[:-1] if member[-1] == 0 else member)
+                out["member"].append(member[:-1])
                 size, held = size + len(member), held + len(member)
                 if size > ARCHIVE_BYTES:
                     archive, size = archive + 1, 0
@@ -117,6 +122,8 @@ def records(archive: bytes):
             at += len(step)
         at -= len(unpacker.unused_data)
         data = b"".join(parts)
+        if not data:           # an empty member holds no record
+            continue
         head, found, rest = data.partition(b"\r\n\r\n")
         if not found or not head.startswith(b"WARC/"):
             raise ValueError("a gzip member does not hold a WARC record")
