@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import zlib
 from collections import defaultdict
 from hashlib import sha256
 
@@ -128,6 +129,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert found == {"x": 100, "y": 400, "z": 500, "w": 0}
 
 
+def test_what_leaves_without_weight_leave_goes_to_relatives(spark):
+    leaves = spark.createDataFrame([("a", "x", 1000), ("a", "y", 50), ("b", "z", 1000)], "d string, s string, tokens long")
+    weights = {("a",): 1, ("b",): 1, ("a", "x"): 0, ("a", "y"): 1}
+    found = {r["s"]: round(r["budget"], 6) for r in mixing.budgets(leaves, ["d", "s"], 1050 / 2050, 1, weights).collect()}
+    assert found == {"x": 0, "y": 50, "z": 1000}
+
+
 def test_a_budget_ends_within_a_document(spark):
     sizes = [("a", 1, 40_000)] + [("a", i, 400) for i in range(2, 42)] + [("b", 50, 4000)]
     docs = spark.createDataFrame([(s, i, "x" * n) for s, i, n in sizes], "source string, doc_id long, text string")
@@ -192,3 +200,16 @@ def test_neighbours_equal_brute_force(spark):
     valid = dict(vectors[:340])
     hits = [len(set(own) & set(sorted((i for i in valid if i != q), key=lambda i: (-np.dot(valid[i], valid[q]), i))[:10])) for q, own in found.items()]
     assert len(found) == 7 and sum(hits) >= 0.9 * 70
+
+
+def test_every_archive_member_ends_where_the_next_begins(spark):
+    pages = spark.createDataFrame([(1, "a", "x" * 2 ** 24), (2, "b", "after a long page"), (2, "b", "after a long page")], "page_id long, url string, html string")
+    path = scratch_root(spark, "warc-long")
+    warc.write_warc(pages.coalesce(1), path)
+    (content,), = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content").collect()
+    rest, found = bytes(content), 0
+    while rest:          # strict: no padding is skipped
+        member = zlib.decompressobj(31)
+        found += member.decompress(rest).startswith(b"WARC/")
+        rest = member.unused_data
+    assert found == 3 and warc.read_warc(spark, path).count() == 3
