@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 48, 24
 TRAINING_WINDOWS = 3000        # labelled windows that the tagger learns from, at most
 LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
-_BATCH_WINDOWS = 4096
+_BATCH_WINDOWS = 1024
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

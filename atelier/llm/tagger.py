@@ -32,8 +32,8 @@ def initial(labels: int, hidden: int = 16, seed: int = 0) -> dict[str, np.ndarra
     return weights
 
 
-def _run(w, side, x):
-    """States of one direction for ``x`` (windows by places), with what the backward pass needs."""
+def _run(w, side, x, keep=False):
+    """States of one direction for ``x`` (windows by places), and with ``keep`` what the backward pass needs."""
     n, places = x.shape
     hidden = w[f"{side}_state"].shape[0]
     h, c = np.zeros((n, hidden)), np.zeros((n, hidden))
@@ -47,7 +47,8 @@ def _run(w, side, x):
         squashed = np.tanh(c)
         h = gates[:, 2 * hidden:] * squashed
         states[:, t] = h
-        kept.append((t, gates, new, squashed, *before))
+        if keep:
+            kept.append((t, gates, new, squashed, *before))
     return states, kept
 
 
@@ -74,7 +75,7 @@ def scores(w, x):
 
 def loss(w, x, y):
     """Mean negative log-likelihood of the label sequences ``y``, and its gradient."""
-    (forward, kept_f), (backward, kept_b) = _run(w, "f", x), _run(w, "b", x)
+    (forward, kept_f), (backward, kept_b) = _run(w, "f", x, keep=True), _run(w, "b", x, keep=True)
     states = np.concatenate([forward, backward], axis=2)
     unary = states @ w["out"] + w["out_bias"]
     n, places, labels = unary.shape
@@ -122,7 +123,7 @@ def decode(w, x) -> np.ndarray:
     """The most likely label sequence of each window (Viterbi)."""
     unary, moves = scores(w, x), w["moves"]
     n, places, _ = unary.shape
-    best, came = unary[:, 0], np.empty(unary.shape, dtype=np.int64)
+    best, came = unary[:, 0], np.empty(unary.shape, dtype=np.int8)
     for t in range(1, places):
         step = best[:, :, None] + moves
         came[:, t] = step.argmax(axis=1)
