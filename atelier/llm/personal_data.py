@@ -172,7 +172,7 @@ def training_windows(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str =
 def _tagged(weights, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """Spans that the tagger finds in each text."""
     owners = [(i, start) for i, text in enumerate(texts) for start in _windows(text)]
-    codes = {i: tagger.symbols(texts[i]) for i in {i for i, _ in owners}}
+    codes = {i: tagger.symbols(texts[i]).astype(np.uint8) for i in {i for i, _ in owners}}
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     joined: dict[int, np.ndarray] = {i: np.zeros(len(texts[i]), dtype=np.int8) for i in codes}
     depth = {i: np.zeros(len(texts[i]), dtype=np.int8) for i in codes}
@@ -204,6 +204,7 @@ def _plausible(text: str, span) -> bool:
 
 def _spans(weights, texts: list[str]) -> list[list[dict]]:
     """All spans of each text: those of the rules, and the tagger's where they touch none of these."""
+    release_memory()
     rows = []
     for value, guesses in zip(texts, _tagged(weights, texts), strict=True):
         known = rule_spans(value)
