@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from atelier.llm.batches import in_small_batches, read_table, spans_by_size
 
-DIMENSIONS = 256
+DIMENSIONS = 1024
 SYMBOLS = 40          # blank, a-z, and 13 classes into which all other letters are hashed
 SLICE_CHARS = 250_000
+BLOCK_TRIGRAMS = 4096  # different ones whose vectors are held at a time
 UNDETERMINED = "und"
 
 
@@ -34,12 +35,11 @@ def _symbol_of() -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _trigram_vectors() -> np.ndarray:
-    letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.int8),
-                                              size=(SYMBOLS, DIMENSIONS))
+def _letter_vectors() -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of the first two letters of a trigram, bound to each other, and of the third one."""
+    letters = np.random.default_rng(7).choice(np.array([-1, 1], dtype=np.float32), size=(SYMBOLS, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
-    bound = first[:, None, None] * second[None, :, None] * letters[None, None]
-    return bound.reshape(-1, DIMENSIONS)
+    return (first[:, None] * second[None]).reshape(-1, DIMENSIONS), letters
 
 
 def _trigrams(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -63,13 +63,16 @@ def _text_vectors(texts) -> np.ndarray:
     owner, grams = _trigrams(texts)
     if not len(grams):
         return out
-    table = _trigram_vectors()
-    keys = np.sort(owner.astype(np.int64) * len(table) + grams)
+    pairs, letters = _letter_vectors()
+    keys = np.sort(owner.astype(np.int64) * SYMBOLS ** 3 + grams)
     new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     counts = np.diff(np.append(new, len(keys))).astype(np.float32)
-    owner, grams = np.divmod(keys[new], len(table))
+    owner, grams = np.divmod(keys[new], SYMBOLS ** 3)
     for text, start, end in zip(*_runs(owner), strict=True):
-        out[text] = counts[start:end] @ table[grams[start:end]].astype(np.float32)
+        for at in range(start, end, BLOCK_TRIGRAMS):
+            part = slice(at, min(at + BLOCK_TRIGRAMS, end))
+            before, last = np.divmod(grams[part], SYMBOLS)
+            out[text] += counts[part] @ (pairs[before] * letters[last])
     return out
 
 
@@ -86,7 +89,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
     null text or language teach nothing.
     """
     def bundles(frames):
-        table, sums = _trigram_vectors(), {}
+        (pairs, letters), sums = _letter_vectors(), {}
         for frame in frames:
             frame = frame.sort_values("lang")
             texts, langs = frame["text"].tolist(), frame["lang"].to_numpy()
@@ -94,10 +97,9 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[s
                 owner, grams = _trigrams(texts[start:end])
                 for name in pd.unique(langs[start:end]):
                     own = (langs[start:end] == name)[owner]
-                    sums[name] = sums.get(name, 0) + np.bincount(grams[own], minlength=len(table))
+                    sums[name] = sums.get(name, 0) + np.bincount(grams[own], minlength=SYMBOLS ** 3)
         for name, counts in sums.items():
-            by_letter = zip(counts.reshape(SYMBOLS, -1), table.reshape(SYMBOLS, -1, DIMENSIONS), strict=True)
-            vector = sum(own.astype(np.float32) @ vectors.astype(np.float32) for own, vectors in by_letter)
+            vector = ((counts.reshape(-1, SYMBOLS) @ letters.astype(np.float64)) * pairs).sum(axis=0)
             yield pd.DataFrame({"lang": name, "place": np.arange(DIMENSIONS), "value": vector})
 
     rows = (in_small_batches(labelled).select(F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("lang"))
