@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, with a pruned neighbour graph for each shard.
 
-Every distinct vector is indexed in one shard; each shard is searched for every query and the best results
-of all shards are kept. Scores are exact inner products of the original vectors in double precision.
+Every distinct vector is indexed in one shard, with others whose norm lies between the same two powers of two:
+beside a much longer vector, the distances of short ones would vanish. Each shard is searched for every query
+and the best results of all shards are kept. Scores are exact inner products of the original vectors in double precision.
 """
 
 import numpy as np
@@ -15,7 +16,7 @@ from atelier.session import stored
 
 SHARD_VECTORS = 16_000
 BLOCK_QUERIES = 20_000
-_KEY = ["size", "shard"]
+_KEY = ["size", "band", "shard"]
 _FOUND = "query_id long, query_key long, vec_id long, score double"
 
 
@@ -26,7 +27,8 @@ def _matrix(column) -> np.ndarray:
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
     """Unit vectors, one dimension longer, whose order by distance from a query is that by inner product."""
-    scaled = vectors / np.linalg.norm(vectors, axis=1).max()
+    scaled = vectors / np.abs(vectors).max()
+    scaled /= np.linalg.norm(scaled, axis=1).max()
     rest = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1, keepdims=True)))
     return np.hstack([scaled, rest]).astype(np.float32)
 
@@ -34,7 +36,7 @@ def _lifted(vectors: np.ndarray) -> np.ndarray:
 def _index(table: pa.Table) -> pa.Table:
     table = table.sort_by([("number", "ascending")])
     graph, start = neighbour_graph.build(_lifted(_matrix(table.column("vector"))))
-    return pa.table({"size": table.column("size"), "shard": table.column("shard"), "place": pa.array(np.arange(len(table))),
+    return pa.table({**{c: table.column(c) for c in _KEY}, "place": pa.array(np.arange(len(table))),
                      "start": pa.array(np.full(len(table), start)), "ids": table.column("ids"), "vector": table.column("vector"),
                      "edges": pa.array(list(graph), pa.list_(pa.int64()))})
 
@@ -46,7 +48,8 @@ def _search(k: int):
             index = index.sort_by([("place", "ascending")])
             vectors, graph, ids = _matrix(index.column("vector")), _matrix(index.column("edges")), index.column("ids").to_pylist()
             lifted, asked = _lifted(vectors), _matrix(queries.column("vector"))
-            unit = asked / np.linalg.norm(asked, axis=1, keepdims=True)
+            unit = asked / np.abs(asked).max(axis=1, keepdims=True)
+            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
             unit = np.hstack([unit, np.zeros((len(unit), 1))]).astype(np.float32)
             names, keys = queries.column("query_id").to_pylist(), queries.column("query_key").to_pylist()
             for at in range(0, len(asked), neighbour_graph.BATCH):
@@ -76,14 +79,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return (df.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
                 .filter(F.col("vec_id").isNotNull() & F.forall("vector", fine) & F.exists("vector", lambda x: x != 0)).distinct())
 
+    # By way of the largest component, so that squares neither overflow nor vanish.
+    top = F.array_max(F.transform("vector", F.abs))
+    squares = F.aggregate(F.transform("vector", lambda x: (x / top) * (x / top)), F.lit(0.0), lambda a, b: a + b)
+    band = F.floor(F.log2(top) + F.log2(squares) / 2).cast("int").alias("band")
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = stored(valid(vectors).withColumn("n", F.row_number().over(copies)).filter(F.col("n") <= k + 1)
                       .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-                      .select("vector", "ids", F.size("vector").alias("size"), F.xxhash64("vector").alias("number")), "vectors")
-    shards = distinct.groupBy("size").agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"))
-    index = stored(distinct.join(F.broadcast(shards), "size").withColumn("shard", F.pmod("number", "shards").cast("int"))
+                      .select("vector", "ids", F.size("vector").alias("size"), band, F.xxhash64("vector").alias("number")), "vectors")
+    shards = distinct.groupBy("size", "band").agg(F.ceil(F.count("*") / SHARD_VECTORS).cast("int").alias("shards"))
+    index = stored(distinct.join(F.broadcast(shards), ["size", "band"]).withColumn("shard", F.pmod("number", "shards").cast("int"))
                    .select(*_KEY, "number", "ids", "vector").groupBy(*_KEY)
-                   .applyInArrow(_index, "size int, shard int, place long, start long, ids array<long>, vector array<double>, edges array<long>"), "index")
+                   .applyInArrow(_index, "size int, band int, shard int, place long, start long, ids array<long>, vector array<double>, edges array<long>"), "index")
 
     asked = stored(valid(queries).select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("query_key"), "vector",
                                          F.size("vector").alias("size")), "queries")

@@ -6,8 +6,8 @@ All steps work on many vectors at once. Distances are squared Euclidean ones.
 import numpy as np
 
 DEGREE = 32        # edges that pruning leaves a node; it may grow to twice as many before it is pruned again
-BEAM = 96
-BUILD_BEAM = 48    # of the searches that propose neighbours
+BEAM = 192
+BUILD_BEAM = 96    # of the searches that propose neighbours
 SPREAD = 1.2       # an edge is dropped when a kept neighbour is this many times closer to its end
 BATCH = 1000
 
