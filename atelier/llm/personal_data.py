@@ -1,8 +1,8 @@
 """Personal data in texts: emails, IP addresses, card and phone numbers.
 
-Rules find the well-formed ones exactly. A character tagger (see :mod:`atelier.llm.tagger`), trained on
-labelled spans, adds those that the rules' patterns miss, such as numbers written in another way. It
-reads overlapping windows around every digit and @ sign; each of these kinds of data contains one, so
+Rules find the well-formed ones exactly. A character tagger (see :mod:`atelier.llm.tagger`) adds those that
+the rules' patterns miss, such as numbers written in another way: it is trained on labelled spans as they
+stand and on the same spans written anew (see :mod:`atelier.llm.spellings`). It reads overlapping windows around every digit and @ sign; each of these kinds of data contains one, so
 text without them needs no window. Where windows overlap, a character's label comes from the window in
 which it stands furthest from the edges, and spans are read off the joined labels.
 """
@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from atelier.llm import tagger
 from atelier.llm.batches import in_small_batches, read_table, record_batch, release_memory
 from atelier.llm.shingles import mixed
+from atelier.llm.spellings import rewritten
 from atelier.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 48, 24
 TRAINING_WINDOWS = 3000        # labelled windows that the tagger learns from, at most
-LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
+DIGITS = {"email": (0, WINDOW), "ip": (4, 12), "card": (12, 19), "phone": (9, 15)}      # fewest and most in a tagged span
 _BATCH_WINDOWS = 1024
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -127,6 +128,17 @@ def _cut(values: np.ndarray, start: int, fill: int) -> np.ndarray:
     return np.concatenate([part, np.full(WINDOW - len(part), fill, dtype=np.int64)])
 
 
+def _labelled_windows(text: str, spans):
+    """Symbols and labels of the windows of ``text``, then of the text with its spans written in other ways."""
+    known = spans(text)
+    for value, own in [(text, known), rewritten(text, known)] if known else [(text, known)]:
+        codes = np.append(tagger.symbols(value), tagger.PADDING).astype(np.uint8)
+        truth, starts = np.append(_labels(len(value), own), 0).astype(np.uint8), np.array(_windows(value), dtype=np.int64)
+        for at in range(0, len(starts), _BATCH_WINDOWS):
+            places = np.minimum(starts[at:at + _BATCH_WINDOWS, None] + np.arange(WINDOW), len(value))
+            yield codes[places], truth[places]
+
+
 def train(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str = "text", spans=rule_spans) -> dict[str, np.ndarray]:
     """Weights of the tagger, learned from at most ``most`` windows of ``docs`` labelled by ``spans``."""
     return tagger.fit(*training_windows(docs, most, text, spans), 2 * len(KINDS) + 1)
@@ -145,12 +157,7 @@ def training_windows(docs: DataFrame, most: int = TRAINING_WINDOWS, text: str =
         lowest = {False: _Lowest(most), True: _Lowest(most)}
         for batch in batches:
             for value in batch.column("text"):
-                value = value.as_py()
-                codes = np.append(tagger.symbols(value), tagger.PADDING).astype(np.uint8)
-                truth, starts = np.append(_labels(len(value), spans(value)), 0).astype(np.uint8), np.array(_windows(value), dtype=np.int64)
-                for at in range(0, len(starts), _BATCH_WINDOWS):
-                    places = np.minimum(starts[at:at + _BATCH_WINDOWS, None] + np.arange(WINDOW), len(value))
-                    x, y = codes[places], truth[places]
+                for x, y in _labelled_windows(value.as_py(), spans):
                     picks = (mixed(np.concatenate([x, y], axis=1) @ factors) >> np.uint64(1)).astype(np.int64)
                     labelled = y.any(axis=1)
                     for sort, own in lowest.items():
@@ -199,7 +206,8 @@ def _tagged(weights, texts: list[str]) -> list[list[tuple[int, int, int]]]:
 def _plausible(text: str, span) -> bool:
     start, end, kind = span
     part = text[start:end]
-    return len(_NOT_DIGIT.sub("", part)) >= LEAST_DIGITS[KINDS[kind]] and (kind or "@" in part[1:-1])
+    digits, (least, most) = _NOT_DIGIT.sub("", part), DIGITS[KINDS[kind]]
+    return least <= len(digits) <= most and (kind != 0 or "@" in part[1:-1]) and (kind != 2 or _luhn(digits))
 
 
 def _spans(weights, texts: list[str]) -> list[list[dict]]:

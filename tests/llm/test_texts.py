@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from atelier.llm import language, licences, merkle, mixing, packing, personal_data, repeats, warc
 from atelier.llm.nearest import nearest
+from atelier.llm.spellings import rewritten
 from atelier.session import scratch_root
 
 SCHEMA = "doc_id long, text string"
@@ -62,6 +63,24 @@ def test_language_of_held_out_documents(spark):
     assert {tuple(r)[2:] for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_short_texts_keep_their_language(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).filter("lang IS NOT NULL AND text RLIKE '[a-z]{3}'")
+    short = docs.filter(language.held_out()).withColumn("text", F.substring("text", 1, 40))
+    found = language.predict(short, language.train(docs.filter(~language.held_out())))
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_language_of_odd_tables(spark):
+    docs = spark.createDataFrame([(1, "ein Haus und ein Hund", "de", "x"), (1, "ein Haus und ein Hund", "de", "x"), (2, "a house and a dog", "en", "y")],
+                                 "doc_id long, text string, lang string, score string")
+    known = language.train(docs)
+    long = spark.createDataFrame([(3, "und ein Hund " * 100_000)], SCHEMA)
+    assert [r["lang_pred"] for r in language.predict(docs, known).orderBy("doc_id").collect()] == ["de", "de", "en"]
+    assert language.predict(long, known).first()["lang_pred"] == "de"
+    assert language.predict(docs.limit(0), known).count() == 0 and language.train(docs.limit(0)) == {}
+    assert {r["lang_pred"] for r in language.predict(docs, {}).collect()} == {"und"}
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts = {1: "One. Two.\nThree. Four. Five. Six.", 4: "", 6: None, 8: "One. Two.\nThree. Four. Five. Six.", 9: "Éa." * 40}
     rows = {r["doc_id"]: r for r in merkle.compare_with_edits(spark.createDataFrame(list(texts.items()), SCHEMA)).collect()}
@@ -168,6 +187,29 @@ def test_training_windows_come_from_all_documents(spark):
     assert len(x) == 200 and y.any(axis=1).sum() == 100
 
 
+def test_tagger_finds_what_the_rules_miss(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text")
+    kept = docs.filter("doc_id % 5 = 0 AND text RLIKE '[0-9@]'")
+    weights = personal_data.train(docs.filter("doc_id % 5 > 0"))
+    alarms = personal_data.with_spans(kept, weights).select(F.explode("spans").alias("s")).filter("NOT s.by_rule").count()
+    anew = [(r["doc_id"], *rewritten(r["text"], known)) for r in kept.collect() if (known := personal_data.rule_spans(r["text"]))]
+    found = {r["doc_id"]: r["spans"] for r in personal_data.with_spans(spark.createDataFrame([a[:2] for a in anew], SCHEMA), weights).collect()}
+    hits = [any(s["kind"] == personal_data.KINDS[k] and s["start"] < end and start < s["end"] for s in found[i])
+            for i, text, spans in anew for start, end, k in spans
+            if not any(a < end and start < b for a, b, _ in personal_data.rule_spans(text))]
+    assert len(hits) > 50 and np.mean(hits) >= 0.9
+    assert alarms <= 0.01 * kept.count()
+
+
+def test_personal_data_of_odd_tables(spark):
+    # Made-up address.
+    docs = spark.createDataFrame([(1, None, "x"), (2, "", "y"), (3, "jo@mail.example.com", "z"), (3, "jo@mail.example.com", "z")], "doc_id long, text string, spans string")
+    weights = personal_data.train(docs)
+    assert [len(r["spans"]) for r in personal_data.with_spans(docs, weights).orderBy("doc_id").collect()] == [0, 0, 1, 1]
+    assert [tuple(r) for r in personal_data.redact(docs, weights).orderBy("doc_id").collect()] == [(1, None, "x"), (2, "", "y"), (3, "<EMAIL>", "z"), (3, "<EMAIL>", "z")]
+    assert personal_data.with_spans(docs.limit(0), personal_data.train(docs.limit(0))).count() == 0
+
+
 def test_licence_places(spark):
     docs = spark.createDataFrame([(1, "CC-BY, cc by! All rights  reserved"), (2, None), (2, None), (3, "released under the new MIT license")], SCHEMA)
     found = sorted(licences.scan(docs).collect(), key=lambda r: r["doc_id"])
@@ -202,6 +244,29 @@ def test_neighbours_equal_brute_force(spark):
     assert len(found) == 7 and sum(hits) >= 0.9 * 70
 
 
+def _recall(table, vectors, k=20):
+    matrix, found = np.array(vectors), defaultdict(set)
+    for r in nearest(table, table.filter("vec_id % 50 = 0"), k).collect():
+        found[r["query_id"]].add(r["vec_id"])
+    best = {q: [int(i) for i in np.argsort(-(matrix @ matrix[q])) if i != q][:k] for q in range(0, len(vectors), 50)}
+    return np.mean([len(found[q] & set(own)) / k for q, own in best.items()])
+
+
+@pytest.mark.parametrize("longest", [1, 1e5])
+def test_neighbours_of_random_vectors_of_uneven_length(spark, longest):
+    vectors = np.random.default_rng(4).normal(size=(4000, 64))
+    vectors[77] *= longest
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    assert _recall(table, vectors) >= 0.95
+
+
+def test_few_or_no_candidates(spark):
+    table = spark.createDataFrame([(0, [1e-200, 0.0]), (1, [1e150, 1.0]), (2, [-3.0, 1.0]), (2, [-3.0, 1.0])], "vec_id long, embedding array<double>")
+    found = nearest(table, table.filter("vec_id = 0")).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 1), (2, 2)]
+    assert nearest(table.limit(0), table).count() == 0 and nearest(table, table.limit(0)).count() == 0
+
+
 def test_every_archive_member_ends_where_the_next_begins(spark):
     pages = spark.createDataFrame([(1, "a", "x" * 2 ** 24), (2, "b", "after a long page"), (2, "b", "after a long page")], "page_id long, url string, html string")
     path = scratch_root(spark, "warc-long")
