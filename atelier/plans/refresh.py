@@ -6,6 +6,7 @@ it, and recomputes every report group those orders touch from the group's full
 history, because a median or a favourite cannot be merged from earlier results.
 New groups are inserted with fresh ids, known groups overwritten in place, and
 groups lacking a required customer column are held back in a quarantine table.
+Groups of orders removed since the mark are recomputed as well; one without any order left leaves the mart.
 The mark is appended last, in its own commit, so a refresh that stops before it
 simply runs again and converges to the same mart.  Mart and quarantine are kept by
 month, and only months with touched groups are written.
@@ -117,6 +118,13 @@ def changed_groups(star: DataFrame, mark) -> DataFrame:
             .agg(F.max("max_load_dttm").alias("max_load_dttm")))
 
 
+def removed_groups(wh: Warehouse, mark) -> DataFrame:
+    """Report groups that lost orders since ``mark``, in the shape of :func:`changed_groups`."""
+    return (wh.table("f_order_removed").filter(F.col("load_dttm") > timestamp_literal(mark))
+            .groupBy("source_id", "customer_id", report_period("order_created_date").alias("report_period"))
+            .agg(F.max("load_dttm").alias("max_load_dttm")))
+
+
 def recompute(wh: Warehouse, groups: DataFrame | None, as_of, newest: str | None = None) -> DataFrame:
     """Report rows of ``groups`` (dated ones) from their full history; all groups when None."""
     fact = None if groups is None else facts_of_groups(wh, groups)
@@ -141,9 +149,11 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     run_ts = require_after(mark, run_ts)
     base = wh.store.snapshot()["seq"]
     groups = None
+    removed = removed_groups(wh, mark)
     if mark != DEFAULT_MARK:
         star = warehouse_star(wh, as_of, fact=facts_of(wh, changed_orders(wh, mark)))
-        groups = stored(changed_groups(star, mark), "changed-groups")
+        touched = changed_groups(star, mark).unionByName(removed).groupBy(*REPORT_KEY).agg(F.max("max_load_dttm").alias("max_load_dttm"))
+        groups = stored(touched, "changed-groups")
         if groups.isEmpty():
             return {"mark": mark, "new_mark": None, "changes": None}
     # With an empty log every order is in the delta, so all groups are computed without looking for changed ones.
@@ -151,27 +161,31 @@ def refresh_mart(wh: Warehouse, run_ts, as_of) -> dict:
     # for each touched group), so the star is joined and aggregated once.
     fresh = stored(recompute(wh, groups, as_of, newest="max_load_dttm"), "recomputed")
     undated = stored(undated_orders(wh, groups, as_of), "undated")
-    new_mark = (fresh.select("max_load_dttm") if groups is None else groups.select("max_load_dttm")).union(
-        undated.select("max_load_dttm")).agg(F.max("max_load_dttm")).first()[0]
+    loaded = fresh.select("max_load_dttm").union(removed.select("max_load_dttm")) if groups is None else groups.select("max_load_dttm")
+    new_mark = loaded.union(undated.select("max_load_dttm")).agg(F.max("max_load_dttm")).first()[0]
     if new_mark is None:
         return {"mark": mark, "new_mark": None, "changes": None}
     fresh = fresh.drop("max_load_dttm")
     with ThreadPoolExecutor(1) as pool:          # the quarantine is written while the mart is merged
         quarantine = pool.submit(_quarantine, wh, groups, fresh, undated)
-        version, written = wh.write_changes(MART, _mart_changes(wh, fresh, run_ts), "id")
+        version, written = wh.write_changes(MART, _mart_changes(wh, groups, fresh, run_ts), "id")
         quarantine = quarantine.result()
     wh.store.commit({MART: version, QUARANTINE: quarantine}, {"step": "refresh", "run_ts": str(run_ts)}, base=base)
     return {"mark": mark, "new_mark": new_mark, "changes": written}
 
 
-def _mart_changes(wh: Warehouse, fresh: DataFrame, run_ts) -> DataFrame:
-    """What the recomputed rows change in the mart; rows that now lack a required customer column leave it."""
-    writable, held = report.quarantine_split(fresh)
-    known = matching(wh.rows_of(MART, _months(fresh)), fresh, {k: k for k in REPORT_KEY})
-    kept = known.join(held.select(*REPORT_KEY), REPORT_KEY, "left_anti")
-    merged = upsert(kept, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts, id_col="id", touch="always", start=0)
-    gone = known.join(held.select(*REPORT_KEY), REPORT_KEY, "left_semi").withColumn("_action", F.lit("delete"))
-    return changed_rows(merged.unionByName(gone))
+def _mart_changes(wh: Warehouse, groups: DataFrame | None, fresh: DataFrame, run_ts) -> DataFrame:
+    """What the recomputed rows change in the mart.
+
+    Rows of recomputed groups that have no orders any more, or now lack a required customer column, leave it.
+    """
+    writable, _ = report.quarantine_split(fresh)
+    known = wh.table(MART)
+    if groups is not None:
+        dated = groups.filter(F.col("report_period").isNotNull())
+        known = matching(wh.rows_of(MART, _months(dated)), dated, {k: k for k in REPORT_KEY})
+    merged = upsert(known, writable, REPORT_KEY, [c for c in REPORT_COLS if c not in REPORT_KEY], run_ts, id_col="id", touch="always", start=0)
+    return changed_rows(merged.withColumn("_action", F.when(F.col("_action") == "kept", "delete").otherwise(F.col("_action"))))
 
 
 def undated_orders(wh: Warehouse, groups: DataFrame | None, as_of) -> DataFrame:

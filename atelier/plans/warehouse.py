@@ -19,8 +19,8 @@ from atelier.operators.keys import running_ids
 from atelier.operators.report import ENRICHED_COLS, derive
 from atelier.operators.upsert import upsert
 from atelier.plans.storage import UNDATED, TableStore
-from atelier.schemas import (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, DIMENSIONS, F_ORDER, LOAD_LOG, MART,
-                             QUARANTINE)
+from atelier.schemas import (D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, D_PRODUCT_PRICE, DIMENSIONS, F_ORDER, LEDGER, LOAD_LOG,
+                             MART, QUARANTINE)
 from atelier.session import stored
 from atelier.sources.conform import fact_rows
 
@@ -29,6 +29,9 @@ TABLES = {
     "d_customer": D_CUSTOMER,
     "d_product": D_PRODUCT,
     "f_order": F_ORDER,
+    "f_order_removed": F_ORDER,         # orders their source deleted; load_dttm is when they were removed
+    "d_product_price": D_PRODUCT_PRICE,
+    "commission_ledger": LEDGER,
     "customer_report_datamart": MART,
     "load_dates_craftsman_report_datamart": LOAD_LOG,
     "report_quarantine": QUARANTINE,
@@ -40,6 +43,7 @@ PART_BY = {
     "d_customer": "source_id",
     "d_product": "source_id",
     "f_order": "order_created_date",
+    "d_product_price": "last_date",     # prices that hold today are the undated part
     "customer_report_datamart": "report_period",
     "report_quarantine": "report_period",
 }

@@ -85,6 +85,16 @@ F_ORDER = T.StructType([
     T.StructField("order_created_date", _D), T.StructField("order_completion_date", _D),
     T.StructField("order_status", _S), T.StructField("load_dttm", _TS), T.StructField("source_id", _S)])
 
+# A product's prices over time.  A price holds from first_date to last_date, both included; NULL leaves a side open.
+D_PRODUCT_PRICE = T.StructType([
+    _id("price_id"), T.StructField("source_id", _S), _id("product_id"), _id("product_price"),
+    T.StructField("first_date", _D), T.StructField("last_date", _D), T.StructField("noted_date", _D)])
+
+# The platform's monthly earnings as booked; rows are only ever added.
+LEDGER = T.StructType([
+    T.StructField("posting_date", _D), T.StructField("source_id", _S), T.StructField("report_period", _S),
+    T.StructField("kind", _S), _id("platform_money")])
+
 # Report columns shared by the mart and every report-shaped result, in order.
 REPORT = T.StructType([
     _id("customer_id"), T.StructField("customer_name", _S), T.StructField("customer_address", _S),
