@@ -54,6 +54,19 @@ def test_a_common_line_is_compared_in_parts(spark, monkeypatch):
     assert sorted(found, key=str) == _without_repeats(texts)
 
 
+def test_earlier_matches_of_repetitive_passages_equal_brute_force():
+    random = np.random.default_rng(7)
+    for _ in range(40):
+        passages = [bytes(random.choice([0, 97, 98], int(random.integers(0, 130))).astype(np.uint8)) + b"abcab" * int(random.integers(0, 25)) for _ in range(6)]
+        ranks = random.integers(0, 4, len(passages))
+        first = {}
+        for rank, passage in zip(ranks, passages, strict=True):
+            for at in range(len(passage) - 49):
+                first[passage[at:at + 50]] = min(rank, first.get(passage[at:at + 50], rank))
+        expected = [at + 50 <= len(p) and first[p[at:at + 50]] < rank for rank, p in zip(ranks, passages, strict=True) for at in range(len(p))]
+        assert repeats.earlier_matches(passages, ranks).tolist() == expected
+
+
 def test_language_of_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     known = language.train(docs.filter(~language.held_out()))
