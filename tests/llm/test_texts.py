@@ -76,6 +76,12 @@ def test_language_of_held_out_documents(spark):
     assert {tuple(r)[2:] for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_texts_are_read_once_when_languages_are_filtered(spark):
+    found = language.predict(spark.createDataFrame([(1, "a short note")], SCHEMA), {"en": [1.0] * language.DIMENSIONS})
+    plan = found.filter(F.col("lang_pred") != language.UNDETERMINED)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_short_texts_keep_their_language(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).filter("lang IS NOT NULL AND text RLIKE '[a-z]{3}'")
     short = docs.filter(language.held_out()).withColumn("text", F.substring("text", 1, 40))
