@@ -54,6 +54,13 @@ def test_a_common_line_is_compared_in_parts(spark, monkeypatch):
     assert sorted(found, key=str) == _without_repeats(texts)
 
 
+def test_half_by_half_order_equals_a_stable_sort():
+    random = np.random.default_rng(3)
+    for n in (0, 1, 2, 5000):
+        keys = np.concatenate([random.integers(0, 2 ** 64, n, dtype=np.uint64), random.integers(0, 9, n, dtype=np.uint64) << np.uint64(32)])
+        assert repeats._order(keys).tolist() == np.argsort(keys, kind="stable").tolist()
+
+
 def test_earlier_matches_of_repetitive_passages_equal_brute_force():
     random = np.random.default_rng(7)
     for _ in range(40):
