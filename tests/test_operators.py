@@ -168,3 +168,16 @@ def test_upsert_joins_once(spark):
     merged = upsert(target, spark.createDataFrame([(20, "b", "y")], "k long, v string, w string"), ["k"], ["v", "w"],
                     T1, id_col="id")
     assert merged._jdf.queryExecution().optimizedPlan().toString().count("Join FullOuter") == 1
+
+
+def test_report_reads_its_orders_once(spark):
+    rows = [("1", 7, "2024-03", D(2024, 3, 1), maker, kind, 10, "done", days) for maker, kind, days in
+            ((12, "toys", 3), (11, None, None), (12, None, 9), (11, None, 4), (10, "decor", 4))]
+    rows += [("1", 7, "2024-04", D(2024, 4, 1), 10, None, 5, "created", None), ("1", 7, None, None, 10, "toys", 5, "created", None)]
+    orders = spark.createDataFrame(rows, "source_id string, customer_id long, report_period string, order_created_date date, "
+                                         "craftsman_id long, product_type string, product_price long, order_status string, diff_order_date int")
+    named = orders.withColumns({c: F.lit("x") for c in report.CUSTOMER_ATTRS})
+    found = report.customer_report(named)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+    got = [(r["report_period"], r["count_order"], r["median_time_order_completed"], r["top_product_category"], r["top_craftsman"]) for r in found.collect()]
+    assert sorted(got) == [("2024-03", 5, 4, "decor", 11), ("2024-04", 1, None, None, 10)]
