@@ -122,3 +122,13 @@ def test_counted_orders_equal_orders_repeated_for_each_mart_row(spark):
     expected = report.customer_report_as_written(repeated).join(known, "customer_id", "left_semi").distinct()
     found = refresh_as_written.update_candidates_as_written(wh, AS_OF)
     assert sorted(map(repr, found.select(*expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_changed_orders_are_found_in_one_pass(spark):
+    wh = Warehouse(spark, scratch_root(spark, "one-pass"))
+    run_batch(wh, fx.sources(spark, fx.BATCH1_WIDE, fx.BATCH1_SPLIT), RUN1, AS_OF)
+    load(wh, fx.sources(spark, fx.BATCH2_WIDE, fx.BATCH1_SPLIT), RUN2)
+    delta = refreshing.delta_orders(wh, AS_OF)
+    assert sorted(map(tuple, delta.select("order_id", "in_mart").collect())) == [(3, True), (7, False)]
+    tables = [line for line in delta._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in line]
+    assert sum("order_created_date" in line for line in tables) == 1
