@@ -132,3 +132,12 @@ def test_changed_orders_are_found_in_one_pass(spark):
     assert sorted(map(tuple, delta.select("order_id", "in_mart").collect())) == [(3, True), (7, False)]
     tables = [line for line in delta._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Relation" in line]
     assert sum("order_created_date" in line for line in tables) == 1
+
+
+def test_original_refresh_finds_changed_orders_once(spark, monkeypatch):
+    wh = Warehouse(spark, scratch_root(spark, "found-once"))
+    load(wh, fx.sources(spark, fx.BATCH1_WIDE, fx.BATCH1_SPLIT), RUN1)
+    calls, changed = [], refresh_as_written.changed_as_written
+    monkeypatch.setattr(refresh_as_written, "changed_as_written", lambda *args: calls.append(args) or changed(*args))
+    assert refresh_as_written.refresh_as_written(wh, RUN1, AS_OF).count() > 0
+    assert len(calls) == 1
